@@ -35,7 +35,9 @@ from stationflow.plans.parsing import (
 )
 from stationflow.sources.topics import read_table, read_topic_dump, table_path
 
-_N = F.count(F.lit(1))
+
+def _n():
+    return F.count(F.lit(1))
 
 
 def _sum_long(column: str):
@@ -44,12 +46,12 @@ def _sum_long(column: str):
 
 def station_summary_of(readings: DataFrame, alerts: DataFrame) -> DataFrame:
     r = (readings.where(F.col("station").isNotNull()).groupBy("station").agg(
-        _N.alias("n_readings"), F.min("temp_c").alias("min_c"), F.max("temp_c").alias("max_c"),
-        double_average(_sum_long("temp_c"), _N).alias("avg_c"),
+        _n().alias("n_readings"), F.min("temp_c").alias("min_c"), F.max("temp_c").alias("max_c"),
+        double_average(_sum_long("temp_c"), _n()).alias("avg_c"),
         last_by(F.col("temp_c")).alias("last_temp_c")))
     red = is_red(F.col("alert_type"))
     a = (alerts.where(F.col("station").isNotNull()).groupBy("station").agg(
-        _N.alias("n_alerts"), F.count_if(~red).alias("n_green"), F.count_if(red).alias("n_red"),
+        _n().alias("n_alerts"), F.count_if(~red).alias("n_green"), F.count_if(red).alias("n_red"),
         last_by(F.col("alert_type")).alias("last_alert_type")))
     zero = F.lit(0).cast("bigint")
     return r.join(a, "station", "full_outer").select(
@@ -64,9 +66,9 @@ def station_summary_of(readings: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def location_summary_of(readings: DataFrame, alerts: DataFrame) -> DataFrame:
     r = readings.groupBy("location").agg(
-        _N.alias("n_readings"), F.min("temp_c").alias("min_c"), F.max("temp_c").alias("max_c"),
+        _n().alias("n_readings"), F.min("temp_c").alias("min_c"), F.max("temp_c").alias("max_c"),
         F.count_distinct("station").alias("n_stations"))
-    a = alerts.groupBy("location").agg(_N.alias("n_alerts"), F.count_if(is_red(F.col("alert_type"))).alias("n_red"))
+    a = alerts.groupBy("location").agg(_n().alias("n_alerts"), F.count_if(is_red(F.col("alert_type"))).alias("n_red"))
     zero = F.lit(0).cast("bigint")
     return r.join(a, "location", "full_outer").select(
         "location",
@@ -83,11 +85,11 @@ def hourly_station_stats_of(readings: DataFrame, alerts: DataFrame) -> DataFrame
     keys = ["station", "window_start"]
     r = (readings.where(F.col("station").isNotNull())
          .withColumn("window_start", hour_start(F.col("ts"))).groupBy(*keys).agg(
-             _N.alias("n_readings"), F.min("temp_c").alias("min_c"), F.max("temp_c").alias("max_c"),
-             double_average(_sum_long("temp_c"), _N).alias("avg_c")))
+             _n().alias("n_readings"), F.min("temp_c").alias("min_c"), F.max("temp_c").alias("max_c"),
+             double_average(_sum_long("temp_c"), _n()).alias("avg_c")))
     a = (alerts.where(F.col("station").isNotNull())
          .withColumn("window_start", hour_start(F.col("ts"))).groupBy(*keys).agg(
-             _N.alias("n_alerts"), F.count_if(is_red(F.col("alert_type"))).alias("n_red")))
+             _n().alias("n_alerts"), F.count_if(is_red(F.col("alert_type"))).alias("n_red")))
     zero = F.lit(0).cast("bigint")
     return r.join(a, keys, "left").select(
         *keys, "n_readings", "min_c", "max_c", "avg_c",
@@ -97,15 +99,15 @@ def hourly_station_stats_of(readings: DataFrame, alerts: DataFrame) -> DataFrame
 def hourly_location_stats_of(readings: DataFrame) -> DataFrame:
     return (readings.withColumn("window_start", hour_start(F.col("ts")))
             .groupBy("location", "window_start").agg(
-                _N.alias("n_readings"), F.min("temp_c").alias("min_c"), F.max("temp_c").alias("max_c"),
-                double_average(_sum_long("temp_c"), _N).alias("avg_c"),
+                _n().alias("n_readings"), F.min("temp_c").alias("min_c"), F.max("temp_c").alias("max_c"),
+                double_average(_sum_long("temp_c"), _n()).alias("avg_c"),
                 F.count_distinct("station").alias("n_stations")))
 
 
 def hourly_alert_counts_by_type_of(alerts: DataFrame) -> DataFrame:
     return (alerts.withColumn("window_start", hour_start(F.col("ts")))
             .groupBy("window_start", "alert_type")
-            .agg(_N.alias("n_alerts"), F.count_distinct("station").alias("n_stations")))
+            .agg(_n().alias("n_alerts"), F.count_distinct("station").alias("n_stations")))
 
 
 def alerts_without_prior_reading_of(readings: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -113,7 +115,7 @@ def alerts_without_prior_reading_of(readings: DataFrame, alerts: DataFrame) -> D
     readings = readings.where(F.col("station").isNotNull())
     at_alerts = running_aggregates_at_events(readings, alerts.where(F.col("station").isNotNull()))
     dropped = at_alerts.where(F.col("n_readings") == 0)
-    reporting = readings.groupBy("station").agg(_N.alias("_n"))
+    reporting = readings.groupBy("station").agg(_n().alias("_n"))
     return (dropped.join(reporting, "station", "left")
             .select("partition", "offset", "station", "ts", "alert_type",
                     F.col("_n").isNotNull().alias("has_later_reading")))
@@ -130,11 +132,11 @@ def duplicate_delivery_report_of(*envelopes: DataFrame) -> DataFrame:
     for other in envelopes[1:]:
         raw = raw.unionByName(other)
     per_record = (raw.groupBy("topic", "partition", "offset").agg(
-        _N.alias("copies"), F.first("key").alias("key"), F.first("timestamp").alias("timestamp"),
+        _n().alias("copies"), F.first("key").alias("key"), F.first("timestamp").alias("timestamp"),
         F.first(F.sha2(F.col("value"), 256)).alias("value_hash"),
         F.first(F.col("value").isNull()).alias("value_null")))
     per_content = (per_record.groupBy("topic", "partition", "key", "timestamp", "value_hash", "value_null")
-                   .agg(F.sum("copies").alias("rows"), _N.alias("records"),
+                   .agg(F.sum("copies").alias("rows"), _n().alias("records"),
                         F.min("offset").alias("lo"), F.max("offset").alias("hi")))
     report = per_content.groupBy("topic", "partition").agg(
         F.sum("rows").cast("bigint").alias("n_rows"),
@@ -153,7 +155,7 @@ def unknown_reading_locations_of(readings: DataFrame, locations: DataFrame) -> D
     per location with the city list instead of every reading.
     """
     per_location = readings.groupBy("location").agg(
-        _N.alias("n_readings"), F.count_distinct("station").alias("n_stations"),
+        _n().alias("n_readings"), F.count_distinct("station").alias("n_stations"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     cities = locations.select(F.col("city").alias("location")).distinct()
     return per_location.join(cities, "location", "left_anti")
@@ -168,13 +170,13 @@ def drop_late_readings_of(readings: DataFrame, window_seconds: int = 3600) -> Da
 def late_reading_counts_of(marked: DataFrame) -> DataFrame:
     delay = F.when(F.col("late"), delay_seconds())
     return marked.groupBy("partition", "window_start").agg(
-        _N.alias("n_readings"), F.count_if(F.col("late")).alias("n_late"),
+        _n().alias("n_readings"), F.count_if(F.col("late")).alias("n_late"),
         F.coalesce(F.max(delay), F.lit(0).cast("bigint")).alias("max_delay_s"))
 
 
 def hourly_station_max_on_time_of(marked: DataFrame) -> DataFrame:
     return (marked.where(~F.col("late")).groupBy("station", "window_start")
-            .agg(F.max("temp_c").alias("max_c"), _N.alias("n_readings")))
+            .agg(F.max("temp_c").alias("max_c"), _n().alias("n_readings")))
 
 
 def running_station_stats_of(readings: DataFrame, segment_seconds: int = 60) -> DataFrame:
@@ -201,26 +203,26 @@ def hourly_first_last_of(readings: DataFrame) -> DataFrame:
             .withColumn("window_start", hour_start(F.col("ts")))
             .groupBy("station", "window_start").agg(
                 first_by(F.col("temp_c")).alias("first_temp_c"),
-                last_by(F.col("temp_c")).alias("last_temp_c"), _N.alias("n_readings")))
+                last_by(F.col("temp_c")).alias("last_temp_c"), _n().alias("n_readings")))
 
 
 def approx_distinct_stations_of(readings: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct stations per location (mergeable, fixed-size state)."""
     return (readings.where(F.col("station").isNotNull()).groupBy("location").agg(
-        _N.alias("n_readings"),
+        _n().alias("n_readings"),
         F.approx_count_distinct("station", rsd=relative_error).cast("bigint").alias("est_stations")))
 
 
 def approx_temp_median_of(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Median temperature per station from a mergeable quantile sketch (rank error 1/accuracy)."""
     return (readings.where(F.col("station").isNotNull()).groupBy("station").agg(
-        _N.alias("n_readings"),
+        _n().alias("n_readings"),
         F.percentile_approx("temp_c", 0.5, accuracy).cast("int").alias("median_c")))
 
 
 def stored_temp_stats_of(station_temps: DataFrame) -> DataFrame:
     return station_temps.groupBy("weather_station").agg(
-        _N.alias("n_rows"), F.min("temperature").alias("min_temp"),
+        _n().alias("n_rows"), F.min("temperature").alias("min_temp"),
         F.max("temperature").alias("max_temp"), F.avg("temperature").alias("avg_temp"))
 
 

@@ -213,7 +213,7 @@ SELECT station, sum(temp_c::BIGINT)::DOUBLE / count(*) AS avg_c FROM station_rea
 """
 
 # The alert-time join: each alert with its station's stats over readings at or before its ts.
-_JOINED_ALERTS_SQL = """
+JOINED_ALERTS_SQL = """
 , tagged AS (
     SELECT station, ts, 0 AS kind, "partition", "offset", temp_c, NULL::VARCHAR AS alert_type
     FROM station_readings
@@ -236,20 +236,20 @@ _JOINED_ALERTS_SQL = """
 )
 """
 
-ALERTS_WITH_RUNNING_STATS_SQL = PARSED_INPUTS_SQL + _JOINED_ALERTS_SQL + """
+ALERTS_WITH_RUNNING_STATS_SQL = PARSED_INPUTS_SQL + JOINED_ALERTS_SQL + """
 SELECT "partition", "offset", station, ts, alert_type, n_readings, min_c, max_c, avg_c FROM joined
 """
 
-MIN_TEMP_AT_FIRST_ALERT_SQL = PARSED_INPUTS_SQL + _JOINED_ALERTS_SQL + """
+MIN_TEMP_AT_FIRST_ALERT_SQL = PARSED_INPUTS_SQL + JOINED_ALERTS_SQL + """
 SELECT station, arg_min(min_c, (ts, "partition", "offset")) AS min_c FROM joined GROUP BY station
 """
 
-MAX_TEMP_AT_FIRST_HOURLY_ALERT_SQL = PARSED_INPUTS_SQL + _JOINED_ALERTS_SQL + f"""
+MAX_TEMP_AT_FIRST_HOURLY_ALERT_SQL = PARSED_INPUTS_SQL + JOINED_ALERTS_SQL + f"""
 SELECT station, {_HOUR} AS window_start, arg_min(max_c, (ts, "partition", "offset")) AS max_c
 FROM joined GROUP BY station, window_start
 """
 
-AVG_TEMP_AT_LAST_HOURLY_ALERT_SQL = PARSED_INPUTS_SQL + _JOINED_ALERTS_SQL + f"""
+AVG_TEMP_AT_LAST_HOURLY_ALERT_SQL = PARSED_INPUTS_SQL + JOINED_ALERTS_SQL + f"""
 SELECT station, {_HOUR} AS window_start,
        arg_max((sum_c::FLOAT / n_readings::FLOAT)::FLOAT, (ts, "partition", "offset")) AS avg_c
 FROM joined GROUP BY station, window_start

@@ -79,7 +79,7 @@ def replay_topics(*envelopes: DataFrame) -> DataFrame:
     union = envelopes[0]
     for other in envelopes[1:]:
         union = union.unionByName(other)
-    return distinct_records(union).select(*ENVELOPE_SCHEMA.fieldNames())
+    return distinct_records(union).select(*RECORD_ID, "key", "value", "timestamp")
 
 
 def write_topic_records(records: DataFrame, path: str, fmt: str = "parquet",
