@@ -183,9 +183,10 @@ def red_zone_minimum(readings: DataFrame, alerts: DataFrame, pairs: UpsertTable,
 
     Keeps two tables: the minimum per (station, location) and each location's
     latest alert. A micro-batch lowers pair minima and moves zone status
-    forward in event order, then the stations whose pairs or zones changed are
-    re-derived: their rows are upserted, or deleted when no red-zone reading
-    remains.
+    forward in event order; the result is then re-derived from the two tables
+    (one row per station and location at most, far smaller than the readings)
+    and only its differences are written: changed rows upserted, stations
+    without a red-zone reading any more deleted.
     """
     both = tagged_union(readings, alerts)
 
@@ -213,15 +214,17 @@ def red_zone_minimum(readings: DataFrame, alerts: DataFrame, pairs: UpsertTable,
                 ).select("location", "z.*")
             zones.apply(new_zones, batch_id)
 
-            changed_locations = new_zones.select("location")
-            affected = (merged.select("station")
-                        .unionByName(pairs.current().join(changed_locations, "location", "left_semi")
-                                     .select("station")).distinct())
             red = zones.current().where(is_red(F.col("alert_type"))).select("location")
-            mins = (pairs.current().join(affected, "station", "left_semi").join(red, "location", "left_semi")
-                    .groupBy("station").agg(F.min("min_c").alias("min_c")))
-            gone = affected.join(mins, "station", "left_anti")
-            table.apply(mins, batch_id, deletes=gone)
+            mins = (pairs.current().join(red, "location", "left_semi")
+                    .groupBy("station").agg(F.min("min_c").alias("min_c"))).persist()
+            before = table.current()
+            if before is None:
+                table.apply(mins, batch_id)
+            else:
+                changed = mins.join(before, ["station", "min_c"], "left_anti")
+                gone = before.select("station").join(mins, "station", "left_anti")
+                table.apply(changed, batch_id, deletes=gone)
+            mins.unpersist()
         finally:
             batch.unpersist()
 
