@@ -1,8 +1,8 @@
 """Station queries as their stated questions describe them.
 
-The original topology computes something narrower for several questions (a
-wrong conversion factor, a missing red filter, values frozen at the first
-alert). These are the intended answers: true Fahrenheit, counts per alert type,
+The station job's own results answer several of its questions more narrowly
+(a 1.9 conversion factor, no red filter, values frozen at the first alert).
+These are the answers the questions ask for: true Fahrenheit, counts per alert type,
 and minima, maxima and means restricted to red stations, alert locations and
 red zones.
 

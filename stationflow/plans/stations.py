@@ -1,4 +1,4 @@
-"""The eleven station queries as the original topology computes them.
+"""The eleven station queries of the continuous station job, as the job computes them.
 
 Each query is a function of typed readings and/or alerts (see ``plans.parsing``)
 plus a ``(spark, tables_dir)`` form that reads the topic dumps. Stations and
