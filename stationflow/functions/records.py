@@ -9,10 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A temperature field is one optional sign and ASCII digits, nothing else
-# (no spaces, decimals or non-ASCII digits).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-
 # The one alert type counted as green; every other type, in any spelling, is red.
 GREEN_TYPE = "clear"
 
@@ -37,26 +33,65 @@ def field(value: Column, index: int, sep: str = ":") -> Column:
     return F.get(fields(value, sep), index)
 
 
+def first_field(value: Column, sep: str = ":") -> Column:
+    """Text before the first separator (the whole value when there is none)."""
+    return F.substring_index(value, sep, 1)
+
+
+def second_field(value: Column, sep: str = ":") -> Column:
+    """Text between the first and second separator; null without a separator."""
+    return F.when(F.instr(value, sep) > 0, F.substring_index(F.substring_index(value, sep, 2), sep, -1))
+
+
+_DIGITS = list("0123456789")
+
+
+def _sign_digit_ends(text: Column) -> Column:
+    return F.substring(text, 1, 1).isin(["+", "-", *_DIGITS]) & F.substring(text, -1, 1).isin(_DIGITS)
+
+
+def is_signed_digits(text: Column) -> Column:
+    """True for one optional leading '+' or '-' followed by ASCII digits, within the int range.
+
+    The int cast accepts exactly a sign and ASCII digits once surrounding white
+    space and control characters are trimmed; requiring the text to start with
+    a sign or digit and end with a digit rules those characters out.
+    """
+    return text.try_cast("int").isNotNull() & _sign_digit_ends(text)
+
+
+def is_digit_text(text: Column) -> Column:
+    """The sign-and-digits shape, whatever the magnitude.
+
+    Up to 18 characters the long cast decides (it cannot overflow there);
+    longer texts must be digits after their first character.
+    """
+    rest = F.substring(text, 2, 1 << 30)
+    shape = F.when(F.length(text) <= 18, text.try_cast("long").isNotNull()) \
+        .otherwise(F.translate(rest, "0123456789", "") == F.lit(""))
+    return _sign_digit_ends(text) & shape
+
+
 def reading_reject_reason(value: Column) -> Column:
     """Why a reading payload is invalid, or null when it parses."""
-    second = field(value, 1)
+    second = second_field(value)
     return (
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(second.isNull() | (second == ""), F.lit(MISSING_FIELD))
-        .when(~second.rlike(INTEGER_PATTERN), F.lit(NOT_INTEGER))
+        .when(~is_digit_text(second), F.lit(NOT_INTEGER))
         .when(second.try_cast("int").isNull(), F.lit(OUT_OF_RANGE))
     )
 
 
 def parse_temperature(value: Column) -> Column:
     """The temperature of a reading payload as int, null when the payload is invalid."""
-    second = field(value, 1)
-    return F.when(second.rlike(INTEGER_PATTERN), second.try_cast("int"))
+    second = second_field(value)
+    return F.when(is_signed_digits(second), second.try_cast("int"))
 
 
 def alert_reject_reason(value: Column) -> Column:
     """Why an alert payload is invalid, or null when it parses."""
-    second = field(value, 1)
+    second = second_field(value)
     return (
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(second.isNull() | (second == ""), F.lit(MISSING_FIELD))

@@ -5,9 +5,10 @@ repeated dump rows of one (topic, partition, offset) collapse to one record;
 records whose payload cannot be parsed go to a quarantine with a reason
 instead of stopping the job.
 
-Parsing is a per-row projection; the only shuffle is the de-duplication on the
-record id, which hashes on (partition, offset) and so spreads a hot station
-evenly over all tasks.
+Parsing is a per-row projection of cheap string functions (no regular
+expressions); the only shuffle is the de-duplication on the record id, which
+hashes on (topic, partition, offset) and so spreads a hot station evenly over
+all tasks.
 """
 
 from __future__ import annotations
@@ -18,64 +19,88 @@ from pyspark.sql import functions as F
 from stationflow.functions.records import (
     alert_color,
     alert_reject_reason,
-    field,
+    first_field,
     parse_temperature,
     reading_reject_reason,
+    second_field,
 )
-from stationflow.sources.topics import RECORD_ID, distinct_records, read_topic_dump, table_path
+from stationflow.sources.topics import RECORD_ID, distinct_records, read_topic_dump, spread_records, table_path
 
 READING_COLUMNS = ["station", "location", "temp_c", "ts", "partition", "offset"]
 ALERT_COLUMNS = ["station", "location", "alert_type", "color", "ts", "partition", "offset"]
 REJECT_COLUMNS = ["partition", "offset", "key", "value", "reason"]
 
 
-def parse_readings(envelope: DataFrame) -> DataFrame:
-    """Valid readings, one row per record: station, location, temp_c, ts, partition, offset."""
+def _once(df: DataFrame, deduplicate: bool) -> DataFrame:
+    return distinct_records(df) if deduplicate else df
+
+
+def parse_readings(envelope: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """Valid readings, one row per record: station, location, temp_c, ts, partition, offset.
+
+    ``deduplicate=False`` is for envelopes that hold each record once already.
+    """
     value = F.col("value")
     typed = envelope.select(
         F.col("key").alias("station"),
-        field(value, 0).alias("location"),
+        first_field(value).alias("location"),
         parse_temperature(value).alias("temp_c"),
         F.col("timestamp").alias("ts"),
         *RECORD_ID,
     ).where(F.col("temp_c").isNotNull())
-    return distinct_records(typed).select(*READING_COLUMNS)
+    return _once(typed, deduplicate).select(*READING_COLUMNS)
 
 
-def reading_rejects(envelope: DataFrame) -> DataFrame:
+def reading_rejects(envelope: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Reading records whose payload does not parse, with the first reason that applies."""
     flagged = envelope.select(*RECORD_ID, "key", "value",
                               reading_reject_reason(F.col("value")).alias("reason"))
-    return distinct_records(flagged.where(F.col("reason").isNotNull())).select(*REJECT_COLUMNS)
+    return _once(flagged.where(F.col("reason").isNotNull()), deduplicate).select(*REJECT_COLUMNS)
 
 
-def parse_alerts(envelope: DataFrame) -> DataFrame:
+def parse_alerts(envelope: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Valid alerts, one row per record, with colour 'green' only for exactly 'clear'."""
     value = F.col("value")
     typed = envelope.select(
         F.col("key").alias("station"),
-        field(value, 0).alias("location"),
-        field(value, 1).alias("alert_type"),
+        first_field(value).alias("location"),
+        second_field(value).alias("alert_type"),
         F.col("timestamp").alias("ts"),
         *RECORD_ID,
     ).where(F.col("alert_type").isNotNull() & (F.col("alert_type") != ""))
     typed = typed.withColumn("color", alert_color(F.col("alert_type")))
-    return distinct_records(typed).select(*ALERT_COLUMNS)
+    return _once(typed, deduplicate).select(*ALERT_COLUMNS)
 
 
-def alert_rejects(envelope: DataFrame) -> DataFrame:
+def alert_rejects(envelope: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Alert records with a null value or without a non-empty second field."""
     flagged = envelope.select(*RECORD_ID, "key", "value",
                               alert_reject_reason(F.col("value")).alias("reason"))
-    return distinct_records(flagged.where(F.col("reason").isNotNull())).select(*REJECT_COLUMNS)
+    return _once(flagged.where(F.col("reason").isNotNull()), deduplicate).select(*REJECT_COLUMNS)
+
+
+def read_dump(spark: SparkSession, tables_dir: str, name: str) -> tuple[DataFrame, bool]:
+    """A topic dump of the tables folder, and whether it still needs de-duplication.
+
+    A dump that arrives in fewer input splits than the session has cores is
+    shuffled by record id and de-duplicated right away, so parsing afterwards
+    runs on every core; the de-duplication's aggregate keeps the parse filters
+    from being pushed back into the single scan task. A dump with enough splits
+    is parsed first and de-duplicated on the parsed, pruned columns.
+    """
+    envelope = read_topic_dump(spark, table_path(tables_dir, name))
+    spread = spread_records(envelope)
+    if spread is envelope:
+        return envelope, True
+    return distinct_records(spread), False
 
 
 def load_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_readings(read_topic_dump(spark, table_path(tables_dir, "reading_msgs")))
+    return parse_readings(*read_dump(spark, tables_dir, "reading_msgs"))
 
 
 def load_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_alerts(read_topic_dump(spark, table_path(tables_dir, "alert_msgs")))
+    return parse_alerts(*read_dump(spark, tables_dir, "alert_msgs"))
 
 
 def station_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +123,7 @@ def readings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reading_rejects_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reading_rejects(read_topic_dump(spark, table_path(tables_dir, "reading_msgs")))
+    return reading_rejects(*read_dump(spark, tables_dir, "reading_msgs"))
 
 
 def alerts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +131,7 @@ def alerts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alert_rejects_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return alert_rejects(read_topic_dump(spark, table_path(tables_dir, "alert_msgs")))
+    return alert_rejects(*read_dump(spark, tables_dir, "alert_msgs"))
 
 
 # Reference SQL (DuckDB) for the parsed inputs, shared by the per-query SQL of

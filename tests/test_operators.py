@@ -87,7 +87,8 @@ def test_parse_edge_cases(spark):
     values = {
         1: None, 2: "Coimbra", 3: "Coimbra:", 4: "Coimbra:1.5", 5: "Coimbra: 12", 6: "Coimbra:2147483648",
         7: "Coimbra:+12", 8: "Coimbra:12:x", 9: ":12", 10: "Coimbra:-2147483648", 11: "Coimbra:１２",
-        12: "Coimbra:abc", 13: "Coimbra:-",
+        12: "Coimbra:abc", 13: "Coimbra:-", 15: "Coimbra:12\n", 16: "Coimbra:99999999999999999999",
+        17: "Coimbra:+-1", 18: "Coimbra:\t12",
     }
     rows = [("WS1", v, "station-readings", 0, k, BASE) for k, v in values.items()]
     rows.append((None, "Coimbra:5", "station-readings", 0, 14, BASE))
@@ -98,7 +99,8 @@ def test_parse_edge_cases(spark):
                     10: ("WS1", "Coimbra", -2147483648), 14: (None, "Coimbra", 5)}
     bad = {r.offset: r.reason for r in reading_rejects(env).collect()}
     assert bad == {1: "null_value", 2: "missing_field", 3: "missing_field", 4: "not_integer",
-                   5: "not_integer", 6: "out_of_range", 11: "not_integer", 12: "not_integer", 13: "not_integer"}
+                   5: "not_integer", 6: "out_of_range", 11: "not_integer", 12: "not_integer", 13: "not_integer",
+                   15: "not_integer", 16: "out_of_range", 17: "not_integer", 18: "not_integer"}
 
 
 def test_alert_colours_are_case_and_space_sensitive(spark):
