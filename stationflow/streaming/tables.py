@@ -85,6 +85,7 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, keys: Seque
             fresh = rows.join(present, keys, "left_anti")
         else:
             fresh = rows
-        fresh.write.mode("append").partitionBy(partition_by).parquet(path)
+        # One file per topic partition per micro-batch.
+        fresh.repartition(partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
     finally:
         rows.unpersist()
