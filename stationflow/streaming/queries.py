@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.functions.records import double_average, event_order, hour_start, is_red
+from stationflow.operators.asof import running_aggregates_at_events
+from stationflow.operators.keyed import sized_broadcast
 from stationflow.plans.snapshots import current_snapshot_of
-from stationflow.plans.stations import alerts_with_running_stats_of
 from stationflow.streaming.tables import UpsertTable, read_if_exists
 
 READING, ALERT = 0, 1
@@ -151,28 +152,79 @@ def hourly_max_with_watermark(readings: DataFrame, output: str, checkpoint: str,
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def _combine_stats(a: DataFrame, b: DataFrame, keys) -> DataFrame:
+    """Merge two tables of (n_readings, min_c, max_c, sum_c) per key."""
+    both = a.unionByName(b)
+    return both.groupBy(*keys).agg(
+        F.sum("n_readings").alias("n_readings"), F.min("min_c").alias("min_c"),
+        F.max("max_c").alias("max_c"), F.sum("sum_c").alias("sum_c"))
+
+
 def alerts_with_running_stats(readings: DataFrame, alerts: DataFrame, readings_table: str, alerts_table: str,
-                              table: UpsertTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                              table: UpsertTable, checkpoint: str, hours: UpsertTable | None = None,
+                              trigger: dict | None = None, after=None) -> StreamingQuery:
     """Point-in-time join of alerts to running station stats, kept exact under late readings.
 
-    Each micro-batch names the stations it touched; their alerts are
-    re-joined against the landing tables (the batch as-of join restricted to
-    those stations) and upserted by alert id, so a late reading revises the
-    alerts after it and new alerts get their stats.
+    ``hours`` holds (count, min, max, sum) of every station's readings per UTC
+    hour. For each station a micro-batch touches, the earliest new record
+    fixes a cut at the start of its hour: the stats before the cut come from
+    the hour table, and only readings and alerts from the cut on are re-joined
+    (the batch as-of join) and upserted by alert id. A late reading so revises
+    exactly the alerts after it, and the work per micro-batch follows the
+    touched hours, not the stations' whole history. The landing scans are
+    bounded below by the earliest cut, which Parquet footers let Spark skip to.
+    ``after(stations, batch_id)``, when given, runs once the table is updated,
+    with the stations the micro-batch touched.
     """
-    touched = tagged_union(readings, alerts).where(F.col("station").isNotNull()).select("station")
+    if hours is None:
+        hours = UpsertTable(table.spark, f"{table.path}-hours", ["station", "hour"])
+    touched = tagged_union(readings, alerts).where(F.col("station").isNotNull())
 
     def rejoin(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stations = batch.distinct()
-        all_readings = read_if_exists(spark, readings_table)
-        all_alerts = read_if_exists(spark, alerts_table)
-        if all_readings is None or all_alerts is None:
-            return
-        r = all_readings.join(stations, "station", "left_semi")
-        a = all_alerts.join(stations, "station", "left_semi")
-        joined = alerts_with_running_stats_of(r, a).drop("sum_c")
-        table.apply(joined, batch_id)
+        batch = batch.persist()
+        try:
+            stat_cols = [F.count("temp_c").alias("n_readings"), F.min("temp_c").alias("min_c"),
+                         F.max("temp_c").alias("max_c"), F.sum(F.col("temp_c").cast("bigint")).alias("sum_c")]
+            fresh_hours = (batch.where(F.col("kind") == READING)
+                           .withColumn("hour", hour_start(F.col("ts"))).groupBy("station", "hour").agg(*stat_cols))
+            known = hours.current()
+            if known is not None:
+                fresh_hours = _combine_stats(
+                    fresh_hours, known.join(fresh_hours.select("station", "hour"), ["station", "hour"], "left_semi"),
+                    ["station", "hour"])
+            hours.apply(fresh_hours, batch_id)
+
+            cuts = (batch.groupBy("station").agg(F.min("ts").alias("first_ts"))
+                    .select("station", hour_start(F.col("first_ts")).alias("cut")).persist())
+            lowest = cuts.agg(F.min("cut")).collect()[0][0]
+            all_readings = read_if_exists(spark, readings_table)
+            all_alerts = read_if_exists(spark, alerts_table)
+            if lowest is None or all_readings is None or all_alerts is None:
+                return
+            small_cuts = sized_broadcast(cuts, 1_000_000)
+            tail_r = (all_readings.where(F.col("ts") >= F.lit(lowest)).join(small_cuts, "station")
+                      .where(F.col("ts") >= F.col("cut")).drop("cut"))
+            tail_a = (all_alerts.where(F.col("ts") >= F.lit(lowest)).join(small_cuts, "station")
+                      .where(F.col("ts") >= F.col("cut")).drop("cut"))
+            prefix = (hours.current().join(small_cuts, "station").where(F.col("hour") < F.col("cut"))
+                      .groupBy("station").agg(
+                          F.sum("n_readings").alias("p_n"), F.min("min_c").alias("p_min"),
+                          F.max("max_c").alias("p_max"), F.sum("sum_c").alias("p_sum")))
+            at_alerts = running_aggregates_at_events(tail_r, tail_a).join(prefix, "station", "left")
+            n = F.col("n_readings") + F.coalesce(F.col("p_n"), F.lit(0))
+            total = F.coalesce(F.col("sum_c"), F.lit(0)) + F.coalesce(F.col("p_sum"), F.lit(0))
+            joined = at_alerts.select(
+                "partition", "offset", "station", "ts", "alert_type", n.alias("n_readings"),
+                F.least("min_c", "p_min").alias("min_c"), F.greatest("max_c", "p_max").alias("max_c"),
+                double_average(total, n).alias("avg_c"), total.alias("sum_c"),
+            ).where(F.col("n_readings") > 0)
+            table.apply(joined, batch_id)
+            if after is not None:
+                after(cuts.select("station"), batch_id)
+            cuts.unpersist()
+        finally:
+            batch.unpersist()
 
     return _start(touched, rejoin, checkpoint, trigger, mode="append")
 

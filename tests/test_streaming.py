@@ -67,6 +67,6 @@ def test_stream_results_equal_batch(spark, streamed):
     assert to_set(tables["stats"].current()) == to_set(summary)
     assert to_set(tables["latest"].current()) == to_set(stations.latest_temp_and_alert_of(r, a))
     assert to_set(tables["red_min"].current()) == to_set(described.min_temp_of_red_stations_of(r, a))
-    asof = stations.alerts_with_running_stats_of(r, a).drop("sum_c")
+    asof = stations.alerts_with_running_stats_of(r, a)
     assert to_set(tables["asof"].current()) == to_set(asof)
     assert to_set(tables["zone_min"].current()) == to_set(described.min_temp_in_red_zones_of(r, a))
