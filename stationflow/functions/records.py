@@ -126,6 +126,16 @@ def double_average(total: Column, count: Column) -> Column:
     return F.try_divide(total.cast("double"), count.cast("double"))
 
 
+def time_window(ts: Column, size: str, advance: str | None = None) -> Column:
+    """Epoch-aligned hopping window (``start``, ``end``; end exclusive); tumbling when advance equals size."""
+    return F.window(ts, size, advance or size)
+
+
+def map_values(df, column: str, fn, name: str | None = None):
+    """Apply a caller's ``Column -> Column`` function (built-in expressions or a pandas UDF) to one column."""
+    return df.withColumn(name or column, fn(F.col(column)))
+
+
 def hour_start(ts: Column) -> Column:
     """Start of the UTC clock hour holding ``ts`` (epoch-aligned, independent of the session zone)."""
     return F.window(ts, "1 hour").start

@@ -112,3 +112,22 @@ def write_topic_records(records: DataFrame, path: str, fmt: str = "parquet",
         records.select(*cols).write.format("kafka").options(**options).save()
         return
     records.write.mode(mode).format(fmt).options(**options).partitionBy("topic").save(path)
+
+
+def trace_lines(records: DataFrame, query_id: int) -> DataFrame:
+    """One readable text line per outgoing record, tagged with its query number.
+
+    The value is shown as text, or as hex when it is binary (the 64- and
+    32-bit wire values).
+    """
+    value = F.col("value")
+    if isinstance(records.schema["value"].dataType, T.BinaryType):
+        value = F.hex(value)
+    return records.select(F.format_string("-%d- Outgoing record - key %s value %s", F.lit(query_id),
+                                          F.coalesce(F.col("key"), F.lit("null")),
+                                          F.coalesce(value.cast("string"), F.lit("null"))).alias("value"))
+
+
+def counted(records: DataFrame, name: str) -> DataFrame:
+    """Pass records through unchanged while counting them as the observed metric ``name``."""
+    return records.observe(name, F.count(F.lit(1)).alias("records"))

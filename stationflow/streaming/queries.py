@@ -33,6 +33,12 @@ def _start(df: DataFrame, handler, checkpoint: str, trigger: dict | None, mode:
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def start_upserts(rows: DataFrame, table: UpsertTable, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Upsert an update-mode stream of keyed rows into ``table``, once per micro-batch."""
+    return _start(rows, lambda batch, batch_id: table.apply(batch, batch_id), checkpoint, trigger)
+
+
 def tagged_union(readings: DataFrame, alerts: DataFrame) -> DataFrame:
     """Readings and alerts as one stream with a ``kind`` tag and both value columns."""
     r = readings.select("station", "location", "ts", "partition", "offset", "temp_c",

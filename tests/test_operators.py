@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stationflow.functions.records import int32_bytes, int64_bytes, map_values, time_window
 from stationflow.operators.lateness import mark_late
+from stationflow.sources.topics import trace_lines
 from stationflow.operators.running import segmented_running, time_segment
 from stationflow.plans.parsing import alert_rejects, parse_alerts, parse_readings, reading_rejects
 from stationflow.plans.reports import approx_distinct_stations_of, approx_temp_median_of
@@ -129,3 +131,17 @@ def test_approximations_stay_within_stated_error(spark):
         positions = [i + 1 for i, v in enumerate(vals) if v == r.median_c]
         slack = max(1, 0.01 * n)
         assert positions and min(abs(p - target) for p in positions) <= slack
+
+
+def test_wire_values_windows_and_trace(spark):
+    df = spark.createDataFrame([("WS1", -5, 3, BASE.replace(hour=10, minute=59))],
+                               "key string, v int, n long, ts timestamp")
+    row = df.select(int32_bytes(F.col("v")).alias("i32"), int64_bytes(F.col("n")).alias("i64"),
+                    time_window(F.col("ts"), "60 minutes", "30 minutes").alias("w")).collect()[0]
+    assert bytes(row.i32) == (-5).to_bytes(4, "big", signed=True)
+    assert bytes(row.i64) == (3).to_bytes(8, "big", signed=True)
+    assert row.w.end - row.w.start == dt.timedelta(hours=1)
+    doubled = map_values(df, "v", lambda c: c * 2, "v2").collect()[0]
+    assert doubled.v2 == -10
+    lines = trace_lines(df.select("key", F.col("v").cast("string").alias("value")), 3).collect()
+    assert lines[0].value == "-3- Outgoing record - key WS1 value -5"

@@ -6,7 +6,9 @@ from stationflow.plans import described, stations
 from stationflow.plans.parsing import parse_alerts, parse_readings
 from stationflow.plans.reports import station_summary_of
 from stationflow.sources.topics import ENVELOPE_SCHEMA, read_topic_stream
+from stationflow.plans.trends import TREND_INIT, TREND_SCHEMA, trend_step
 from stationflow.streaming import ingest, queries
+from stationflow.streaming.stateful import fold_by_key_stream
 from stationflow.streaming.tables import UpsertTable
 from tests.golden import TRACE, at, envelopes, to_set
 
@@ -26,7 +28,8 @@ def streamed(spark, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("streams"))
     tables = {name: UpsertTable(spark, f"{root}/tables/{name}", keys) for name, keys in {
         "stats": ["station"], "latest": ["station"], "red_min": ["station"], "asof": ["partition", "offset"],
-        "pairs": ["station", "location"], "zones": ["location"], "zone_min": ["station"]}.items()}
+        "pairs": ["station", "location"], "zones": ["location"], "zone_min": ["station"],
+        "trend": ["station"]}.items()}
     early, late = set(range(1, 8)), set(range(6, 16))   # offsets 6 and 7 are delivered twice
     for offsets in (early, late):
         for kind, stream in (("readings", "reading"), ("alerts", "alert")):
@@ -44,6 +47,10 @@ def streamed(spark, tmp_path_factory):
                                               tables["asof"], f"{root}/ckpt/asof"),
             queries.red_zone_minimum(r, a, tables["pairs"], tables["zones"], tables["zone_min"],
                                      f"{root}/ckpt/zones"),
+            queries.start_upserts(
+                fold_by_key_stream(r.where("station is not null"), "station", ["ts", "partition", "offset"],
+                                   TREND_INIT, trend_step, TREND_SCHEMA),
+                tables["trend"], f"{root}/ckpt/trend"),
         ]
         for q in started:
             q.awaitTermination()
@@ -70,3 +77,18 @@ def test_stream_results_equal_batch(spark, streamed):
     asof = stations.alerts_with_running_stats_of(r, a)
     assert to_set(tables["asof"].current()) == to_set(asof)
     assert to_set(tables["zone_min"].current()) == to_set(described.min_temp_in_red_zones_of(r, a))
+
+
+def test_stream_fold_follows_arrival_then_event_order(spark, streamed):
+    root, tables, r, _ = streamed
+    landed = r.toPandas()
+    # The first delivery landed offsets 1-7, the second the rest; each micro-batch folds in event order.
+    expected = {}
+    for batch in (landed[landed.offset <= 7], landed[landed.offset > 7]):
+        for station, grp in batch.sort_values(["ts", "partition", "offset"]).groupby("station", sort=False):
+            acc = expected.get(station, dict(TREND_INIT))
+            for row in grp.to_dict("records"):
+                acc = trend_step(acc, row)
+            expected[station] = acc
+    got = {row.station: {k: row[k] for k in TREND_INIT} for row in tables["trend"].current().collect()}
+    assert got == expected
