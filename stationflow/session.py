@@ -7,8 +7,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job of the library relies on: UTC clock hours, AQE re-planning
-# (partition coalescing and skew splitting), and no web UI.
+# (partition coalescing and skew splitting), keyed streaming state in RocksDB
+# (spills to local disk, checkpointed to the shared folder), and no web UI.
 BASE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
