@@ -2,10 +2,11 @@
 
 ``UpsertTable`` is a log-structured keyed table on plain files: every
 micro-batch writes its changed rows (and deletions) to its own
-``_batch=<id>`` folder, replacing that folder if the batch is replayed after a
-failure, so a micro-batch is applied exactly once. The current table is the
-last row per key by batch id, without deleted keys. A table compaction would
-fold old batches into one folder; readers need not change for it.
+``log/_batch=<id>`` folder, replacing that folder if the batch is replayed
+after a failure, so a micro-batch is applied exactly once. The current table
+is the last row per key by batch id, without deleted keys. Every few batches
+the current table is written as a snapshot; reads start from the latest
+snapshot and add the batches after it. Nothing is ever deleted.
 
 ``append_new_rows`` appends rows to a Parquet table unless a row with the same
 key is already there, reading back only the key range the new rows cover.
@@ -39,22 +40,54 @@ class UpsertTable:
     spark: SparkSession
     path: str
     keys: Sequence[str]
+    compact_every: int = 50
+
+    @property
+    def _log(self) -> str:
+        return f"{self.path}/log"
+
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.path}/snapshots"
 
     def apply(self, changes: DataFrame, batch_id: int, deletes: DataFrame | None = None) -> None:
-        """Record this batch's upserted rows and deleted keys (idempotent per batch id)."""
+        """Record this batch's upserted rows and deleted keys (idempotent per batch id).
+
+        Every ``compact_every`` batches the current table is also written as a
+        snapshot, so later reads combine one snapshot with the few batches
+        after it instead of the whole log.
+        """
         rows = changes.withColumn(_DELETED, F.lit(False))
         if deletes is not None:
             gone = deletes.select(*self.keys)
             for name, dtype in ((f.name, f.dataType) for f in changes.schema.fields if f.name not in self.keys):
                 gone = gone.withColumn(name, F.lit(None).cast(dtype))
             rows = rows.unionByName(gone.withColumn(_DELETED, F.lit(True)))
-        rows.write.mode("overwrite").parquet(f"{self.path}/{_BATCH}={batch_id}")
+        rows.write.mode("overwrite").parquet(f"{self._log}/{_BATCH}={batch_id}")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self._snapshot(batch_id)
+
+    def _latest_snapshot(self) -> int | None:
+        snaps = read_if_exists(self.spark, self._snapshots)
+        if snaps is None:
+            return None
+        return snaps.agg(F.max(_BATCH)).collect()[0][0]
+
+    def _snapshot(self, batch_id: int) -> None:
+        current = self.current()
+        if current is not None:
+            current.withColumn(_DELETED, F.lit(False)).write.mode("overwrite") \
+                .parquet(f"{self._snapshots}/{_BATCH}={batch_id}")
 
     def current(self) -> DataFrame | None:
         """The table now: last row per key by batch, deleted keys left out."""
-        log = read_if_exists(self.spark, self.path)
+        log = read_if_exists(self.spark, self._log)
         if log is None:
             return None
+        since = self._latest_snapshot()
+        if since is not None:
+            snap = self.spark.read.parquet(f"{self._snapshots}/{_BATCH}={since}").withColumn(_BATCH, F.lit(since))
+            log = snap.unionByName(log.where(F.col(_BATCH) > F.lit(since)), allowMissingColumns=True)
         values = [c for c in log.columns if c not in list(self.keys) + [_BATCH]]
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(_BATCH)).alias("_row"))
         return latest.select(*self.keys, "_row.*").where(~F.col(_DELETED)).drop(_DELETED)
