@@ -15,9 +15,11 @@ The streaming form lives in ``stationflow.streaming.stateful``.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,20 @@ Step = Callable[[State, dict], State]
 Combine = Callable[[State, State], State]
 
 
+def ship_by_value(*functions) -> None:
+    """Send this package's functions to Python workers by value.
+
+    Workers need not have the package installed: the fold functions, and a
+    caller's step and combine when they come from this package, are pickled
+    with their code instead of by module reference.
+    """
+    package = __name__.split(".")[0]
+    for fn in functions:
+        module = sys.modules.get(getattr(fn, "__module__", "") or "")
+        if module is not None and module.__name__.split(".")[0] == package:
+            cloudpickle.register_pickle_by_value(module)
+
+
 def fold_by_key(
     df: DataFrame,
     key: str,
@@ -64,6 +80,7 @@ def fold_by_key(
             acc = combine(acc, {n: _plain(row[n]) for n in names})
         return pd.DataFrame([{key: pdf.iloc[0][key], **{n: acc.get(n) for n in names}}])
 
+    ship_by_value(fold_by_key, step, combine)
     segmented = df.withColumn("_segment", time_segment(F.col(ts), segment_seconds))
     per_segment = segmented.groupBy(key, "_segment").applyInPandas(fold_segment, seg_schema)
     return per_segment.groupBy(key).applyInPandas(merge_segments, out_schema)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from stationflow.operators.fold import State, Step
+from stationflow.operators.fold import State, Step, ship_by_value
 
 
 def fold_by_key_stream(
@@ -46,5 +46,6 @@ def fold_by_key_stream(
         state.update(tuple(acc.get(n) for n in names))
         yield pd.DataFrame([{key: group_key[0], **{n: acc.get(n) for n in names}}])
 
+    ship_by_value(fold_by_key_stream, step)
     return stream.groupBy(key).applyInPandasWithState(
         fold_chunks, out_schema, state_schema, "update", GroupStateTimeout.NoTimeout)
