@@ -15,7 +15,7 @@ recompute only the keys a micro-batch touched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,7 +28,12 @@ from stationflow.streaming.tables import UpsertTable, read_if_exists
 READING, ALERT = 0, 1
 
 
-def _start(df: DataFrame, handler, checkpoint: str, trigger: dict | None, mode: str = "update") -> StreamingQuery:
+def start_batches(df: DataFrame, handler, checkpoint: str, trigger: dict | None,
+                  mode: str = "update") -> StreamingQuery:
+    """Run ``handler(batch, batch_id)`` on every micro-batch, with progress kept in ``checkpoint``.
+
+    The default trigger processes everything available, then stops.
+    """
     writer = df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
@@ -36,7 +41,7 @@ def _start(df: DataFrame, handler, checkpoint: str, trigger: dict | None, mode:
 def start_upserts(rows: DataFrame, table: UpsertTable, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
     """Upsert an update-mode stream of keyed rows into ``table``, once per micro-batch."""
-    return _start(rows, lambda batch, batch_id: table.apply(batch, batch_id), checkpoint, trigger)
+    return start_batches(rows, lambda batch, batch_id: table.apply(batch, batch_id), checkpoint, trigger)
 
 
 def tagged_union(readings: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -59,7 +64,7 @@ def station_stats(readings: DataFrame, table: UpsertTable, checkpoint: str,
         table.apply(batch.select("station", "n_readings", "min_c", "max_c",
                                  double_average(F.col("sum_c"), F.col("n_readings")).alias("avg_c")), batch_id)
 
-    return _start(stats, upsert, checkpoint, trigger)
+    return start_batches(stats, upsert, checkpoint, trigger)
 
 
 def station_changelog(readings: DataFrame, topic_path: str, checkpoint: str, topic: str = "station-changelog",
@@ -75,7 +80,7 @@ def station_changelog(readings: DataFrame, topic_path: str, checkpoint: str, top
         (batch.select(F.col("station").alias("key"), value.alias("value"))
          .write.mode("overwrite").parquet(f"{topic_path}/topic={topic}/batch={batch_id}"))
 
-    return _start(stats, publish, checkpoint, trigger)
+    return start_batches(stats, publish, checkpoint, trigger)
 
 
 def latest_temp_and_alert(readings: DataFrame, alerts: DataFrame, table: UpsertTable, checkpoint: str,
@@ -92,7 +97,7 @@ def latest_temp_and_alert(readings: DataFrame, alerts: DataFrame, table: UpsertT
         table.apply(batch.where((F.col("n_r") > 0) & (F.col("n_a") > 0))
                     .select("station", "temp_c", "alert_type"), batch_id)
 
-    return _start(latest, upsert, checkpoint, trigger)
+    return start_batches(latest, upsert, checkpoint, trigger)
 
 
 def min_temp_of_red_stations(readings: DataFrame, alerts: DataFrame, table: UpsertTable, checkpoint: str,
@@ -107,7 +112,7 @@ def min_temp_of_red_stations(readings: DataFrame, alerts: DataFrame, table: Upse
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.apply(batch.where((F.col("n_r") > 0) & (F.col("n_red") > 0)).select("station", "min_c"), batch_id)
 
-    return _start(agg, upsert, checkpoint, trigger)
+    return start_batches(agg, upsert, checkpoint, trigger)
 
 
 def hourly_max_of_alert_locations(readings: DataFrame, alerts: DataFrame, table: UpsertTable, checkpoint: str,
@@ -122,7 +127,7 @@ def hourly_max_of_alert_locations(readings: DataFrame, alerts: DataFrame, table:
         table.apply(batch.where((F.col("n_r") > 0) & (F.col("n_a") > 0))
                     .select("location", "window_start", "max_c"), batch_id)
 
-    return _start(agg, upsert, checkpoint, trigger)
+    return start_batches(agg, upsert, checkpoint, trigger)
 
 
 def hourly_avg_of_red_stations(readings: DataFrame, alerts: DataFrame, table: UpsertTable, checkpoint: str,
@@ -139,7 +144,7 @@ def hourly_avg_of_red_stations(readings: DataFrame, alerts: DataFrame, table: Up
         table.apply(batch.where((F.col("n_r") > 0) & (F.col("n_red") > 0)).select(
             "station", "window_start", double_average(F.col("sum_c"), F.col("n_r")).alias("avg_c")), batch_id)
 
-    return _start(agg, upsert, checkpoint, trigger)
+    return start_batches(agg, upsert, checkpoint, trigger)
 
 
 def hourly_max_with_watermark(readings: DataFrame, output: str, checkpoint: str, delay: str = "0 seconds",
@@ -232,7 +237,7 @@ def alerts_with_running_stats(readings: DataFrame, alerts: DataFrame, readings_t
         finally:
             batch.unpersist()
 
-    return _start(touched, rejoin, checkpoint, trigger, mode="append")
+    return start_batches(touched, rejoin, checkpoint, trigger, mode="append")
 
 
 def red_zone_minimum(readings: DataFrame, alerts: DataFrame, pairs: UpsertTable, zones: UpsertTable,
@@ -286,7 +291,7 @@ def red_zone_minimum(readings: DataFrame, alerts: DataFrame, pairs: UpsertTable,
         finally:
             batch.unpersist()
 
-    return _start(both, update, checkpoint, trigger, mode="append")
+    return start_batches(both, update, checkpoint, trigger, mode="append")
 
 
 def location_snapshot(location_msgs: DataFrame, output: str, checkpoint: str,
@@ -301,10 +306,10 @@ def location_snapshot(location_msgs: DataFrame, output: str, checkpoint: str,
         batch.select("snapshot_id", "offset", "city").write.mode("append") \
             .partitionBy("snapshot_id").parquet(output)
 
-    return _start(location_msgs, store, checkpoint, trigger, mode="append")
+    return start_batches(location_msgs, store, checkpoint, trigger, mode="append")
 
 
-def current_city_list(spark, output: str) -> DataFrame | None:
+def current_city_list(spark: SparkSession, output: str) -> DataFrame | None:
     """The stored list of the highest snapshot id, numbered by offset, each record once."""
     stored = read_if_exists(spark, output)
     if stored is None:
