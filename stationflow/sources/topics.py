@@ -73,11 +73,9 @@ def spread_records(envelope: DataFrame, min_partitions: int | None = None) -> Da
     (topic, partition, offset) spreads parsing over all cores, and the later
     de-duplication on the same id finds its rows already co-located, so it adds
     no exchange of its own. Inputs that already arrive in enough splits are
-    left as they are.
+    left as they are. The target is the number of cores the session has.
     """
-    spark = envelope.sparkSession
-    wanted = min_partitions or max(spark.sparkContext.defaultParallelism,
-                                   int(spark.conf.get("spark.sql.shuffle.partitions")))
+    wanted = min_partitions or envelope.sparkSession.sparkContext.defaultParallelism
     if envelope.rdd.getNumPartitions() >= wanted:
         return envelope
     return envelope.repartition(wanted, *RECORD_ID)
