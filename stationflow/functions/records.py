@@ -104,6 +104,7 @@ def alert_color(alert_type: Column) -> Column:
 
 
 def is_red(alert_type: Column) -> Column:
+    """True for every alert type other than exactly 'clear'."""
     return alert_type != F.lit(GREEN_TYPE)
 
 

@@ -23,6 +23,7 @@ from stationflow.plans.stations import temp_range_by_location_scaled
 
 
 def alerts_by_type(alerts: DataFrame) -> DataFrame:
+    """Number of alerts per verbatim alert type, unknown types included."""
     return alerts.groupBy("alert_type").agg(F.count(F.lit(1)).alias("n_alerts"))
 
 
@@ -71,30 +72,37 @@ def hourly_avg_temp_of_red_stations_of(readings: DataFrame, alerts: DataFrame) -
 
 
 def temp_range_per_location_fahrenheit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-location minimum and maximum in true degrees Fahrenheit (x 1.8 + 32)."""
     return temp_range_by_location_scaled(load_readings(spark, tables_dir), FAHRENHEIT_FACTOR)
 
 
 def alerts_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts per verbatim type, null stations included."""
     return alerts_by_type(load_alerts(spark, tables_dir))
 
 
 def min_temp_of_red_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time minimum of every station with a red alert and a reading."""
     return min_temp_of_red_stations_of(station_readings(spark, tables_dir), station_alerts(spark, tables_dir))
 
 
 def hourly_max_temp_of_alert_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly maximum per location, for hours in which the location had an alert."""
     return hourly_max_temp_of_alert_locations_of(load_readings(spark, tables_dir), load_alerts(spark, tables_dir))
 
 
 def zone_status_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every location's latest alert: type, colour, time and station."""
     return zone_status_of(load_alerts(spark, tables_dir))
 
 
 def min_temp_in_red_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, the minimum over readings at locations whose latest alert is red."""
     return min_temp_in_red_zones_of(load_readings(spark, tables_dir), load_alerts(spark, tables_dir))
 
 
 def hourly_avg_temp_of_red_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly mean per station, for hours in which the station had a red alert."""
     return hourly_avg_temp_of_red_stations_of(station_readings(spark, tables_dir),
                                               station_alerts(spark, tables_dir))
 

@@ -96,10 +96,12 @@ def read_dump(spark: SparkSession, tables_dir: str, name: str) -> tuple[DataFram
 
 
 def load_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid readings of the tables folder's readings dump, each record once."""
     return parse_readings(*read_dump(spark, tables_dir, "reading_msgs"))
 
 
 def load_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid alerts of the tables folder's alerts dump, each record once."""
     return parse_alerts(*read_dump(spark, tables_dir, "alert_msgs"))
 
 
@@ -119,18 +121,22 @@ def write_landing(typed: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def readings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed readings every reading query starts from."""
     return load_readings(spark, tables_dir)
 
 
 def reading_rejects_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings quarantine: unparseable records with their reason."""
     return reading_rejects(*read_dump(spark, tables_dir, "reading_msgs"))
 
 
 def alerts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed alerts, with colour, every alert query starts from."""
     return load_alerts(spark, tables_dir)
 
 
 def alert_rejects_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alerts quarantine: unparseable records with their reason."""
     return alert_rejects(*read_dump(spark, tables_dir, "alert_msgs"))
 
 

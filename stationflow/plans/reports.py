@@ -45,6 +45,7 @@ def _sum_long(column: str):
 
 
 def station_summary_of(readings: DataFrame, alerts: DataFrame) -> DataFrame:
+    """One row per station: reading statistics, alert counts by colour, latest values."""
     r = (readings.where(F.col("station").isNotNull()).groupBy("station").agg(
         _n().alias("n_readings"), F.min("temp_c").alias("min_c"), F.max("temp_c").alias("max_c"),
         double_average(_sum_long("temp_c"), _n()).alias("avg_c"),
@@ -65,6 +66,7 @@ def station_summary_of(readings: DataFrame, alerts: DataFrame) -> DataFrame:
 
 
 def location_summary_of(readings: DataFrame, alerts: DataFrame) -> DataFrame:
+    """One row per location: readings, range in both scales, alerts, reporting stations."""
     r = readings.groupBy("location").agg(
         _n().alias("n_readings"), F.min("temp_c").alias("min_c"), F.max("temp_c").alias("max_c"),
         F.count_distinct("station").alias("n_stations"))
@@ -82,6 +84,7 @@ def location_summary_of(readings: DataFrame, alerts: DataFrame) -> DataFrame:
 
 
 def hourly_station_stats_of(readings: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per station and hour with readings: reading statistics and that hour's alert counts."""
     keys = ["station", "window_start"]
     r = (readings.where(F.col("station").isNotNull())
          .withColumn("window_start", hour_start(F.col("ts"))).groupBy(*keys).agg(
@@ -97,6 +100,7 @@ def hourly_station_stats_of(readings: DataFrame, alerts: DataFrame) -> DataFrame
 
 
 def hourly_location_stats_of(readings: DataFrame) -> DataFrame:
+    """Per location and hour: reading statistics and distinct reporting stations."""
     return (readings.withColumn("window_start", hour_start(F.col("ts")))
             .groupBy("location", "window_start").agg(
                 _n().alias("n_readings"), F.min("temp_c").alias("min_c"), F.max("temp_c").alias("max_c"),
@@ -105,6 +109,7 @@ def hourly_location_stats_of(readings: DataFrame) -> DataFrame:
 
 
 def hourly_alert_counts_by_type_of(alerts: DataFrame) -> DataFrame:
+    """Alerts and distinct stations per hour and verbatim type."""
     return (alerts.withColumn("window_start", hour_start(F.col("ts")))
             .groupBy("window_start", "alert_type")
             .agg(_n().alias("n_alerts"), F.count_distinct("station").alias("n_stations")))
@@ -162,12 +167,14 @@ def unknown_reading_locations_of(readings: DataFrame, locations: DataFrame) -> D
 
 
 def drop_late_readings_of(readings: DataFrame, window_seconds: int = 3600) -> DataFrame:
+    """Readings of known stations marked late under hourly windows without grace."""
     marked = mark_late(readings.where(F.col("station").isNotNull()), window_seconds=window_seconds)
     return marked.select("partition", "offset", "station", "ts", "window_start", "late",
                          "stream_time", "temp_c")
 
 
 def late_reading_counts_of(marked: DataFrame) -> DataFrame:
+    """Per topic partition and hour: readings, late readings and the largest delay."""
     delay = F.when(F.col("late"), delay_seconds())
     return marked.groupBy("partition", "window_start").agg(
         _n().alias("n_readings"), F.count_if(F.col("late")).alias("n_late"),
@@ -175,6 +182,7 @@ def late_reading_counts_of(marked: DataFrame) -> DataFrame:
 
 
 def hourly_station_max_on_time_of(marked: DataFrame) -> DataFrame:
+    """Hourly maximum and count per station over readings that were on time."""
     return (marked.where(~F.col("late")).groupBy("station", "window_start")
             .agg(F.max("temp_c").alias("max_c"), _n().alias("n_readings")))
 
@@ -199,6 +207,7 @@ def running_station_stats_of(readings: DataFrame, segment_seconds: int = 60) ->
 
 
 def hourly_first_last_of(readings: DataFrame) -> DataFrame:
+    """First and last temperature and the count per station and hour, in event order."""
     return (readings.where(F.col("station").isNotNull())
             .withColumn("window_start", hour_start(F.col("ts")))
             .groupBy("station", "window_start").agg(
@@ -221,6 +230,7 @@ def approx_temp_median_of(readings: DataFrame, accuracy: int = 10000) -> DataFra
 
 
 def stored_temp_stats_of(station_temps: DataFrame) -> DataFrame:
+    """Count, range and mean of stored temperatures per station."""
     return station_temps.groupBy("weather_station").agg(
         _n().alias("n_rows"), F.min("temperature").alias("min_temp"),
         F.max("temperature").alias("max_temp"), F.avg("temperature").alias("avg_temp"))
@@ -229,77 +239,95 @@ def stored_temp_stats_of(station_temps: DataFrame) -> DataFrame:
 # -- (spark, tables_dir) forms ----------------------------------------------------------
 
 def station_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One overview row per station of the tables folder."""
     return station_summary_of(station_readings(spark, tables_dir), station_alerts(spark, tables_dir))
 
 
 def location_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One overview row per location of the tables folder."""
     return location_summary_of(load_readings(spark, tables_dir), load_alerts(spark, tables_dir))
 
 
 def hourly_station_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly reading statistics and alert counts per station."""
     return hourly_station_stats_of(station_readings(spark, tables_dir), station_alerts(spark, tables_dir))
 
 
 def hourly_location_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly reading statistics per location."""
     return hourly_location_stats_of(load_readings(spark, tables_dir))
 
 
 def hourly_alert_counts_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts per hour and type."""
     return hourly_alert_counts_by_type_of(load_alerts(spark, tables_dir))
 
 
 def alerts_without_prior_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts the as-of join drops, and whether their station reports later."""
     return alerts_without_prior_reading_of(station_readings(spark, tables_dir), station_alerts(spark, tables_dir))
 
 
 def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated dump rows and producer resends per topic partition."""
     return duplicate_delivery_report_of(read_topic_dump(spark, table_path(tables_dir, "reading_msgs")),
                                         read_topic_dump(spark, table_path(tables_dir, "alert_msgs")))
 
 
 def unknown_reading_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reading locations missing from the locations table."""
     return unknown_reading_locations_of(load_readings(spark, tables_dir),
                                         read_table(spark, tables_dir, "locations"))
 
 
 def drop_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading of a known station with its window and late flag."""
     return drop_late_readings_of(station_readings(spark, tables_dir)).select(
         "partition", "offset", "station", "ts", "window_start", "late")
 
 
 def late_reading_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late-reading counts and delays per topic partition and hour."""
     return late_reading_counts_of(drop_late_readings_of(station_readings(spark, tables_dir)))
 
 
 def hourly_station_max_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly maximum per station over on-time readings."""
     return hourly_station_max_on_time_of(drop_late_readings_of(station_readings(spark, tables_dir)))
 
 
 def running_station_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The changelog of every station's aggregates, one row per reading."""
     return running_station_stats_of(station_readings(spark, tables_dir))
 
 
 def first_reading_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's first reading in event order."""
     return first_per_key(station_readings(spark, tables_dir), ["station"], ["ts", "location", "temp_c"])
 
 
 def latest_reading_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's latest reading in event order."""
     return last_per_key(station_readings(spark, tables_dir), ["station"], ["ts", "location", "temp_c"])
 
 
 def hourly_first_last_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last temperature per station and hour."""
     return hourly_first_last_of(station_readings(spark, tables_dir))
 
 
 def approx_distinct_stations_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct stations per location (HyperLogLog++)."""
     return approx_distinct_stations_of(station_readings(spark, tables_dir))
 
 
 def approx_temp_median_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median temperature per station (quantile sketch)."""
     return approx_temp_median_of(station_readings(spark, tables_dir))
 
 
 def stored_temp_stats_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of the stored station temperatures table."""
     return stored_temp_stats_of(read_table(spark, tables_dir, "station_temps"))
 
 

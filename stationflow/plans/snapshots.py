@@ -51,10 +51,12 @@ def snapshot_changes_of(location_msgs: DataFrame) -> DataFrame:
 
 
 def consume_location_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current city list: the highest snapshot, numbered by offset."""
     return current_snapshot_of(read_table(spark, tables_dir, "location_msgs"))
 
 
 def location_snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities added and removed from one snapshot to the next."""
     return snapshot_changes_of(read_table(spark, tables_dir, "location_msgs"))
 
 

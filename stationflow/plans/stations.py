@@ -37,15 +37,18 @@ from stationflow.plans.parsing import (
 # -- single-stream aggregates ---------------------------------------------------------
 
 def count_readings_per_station(readings: DataFrame) -> DataFrame:
+    """Readings per verbatim station; null stations left out."""
     return (readings.where(F.col("station").isNotNull())
             .groupBy("station").agg(F.count(F.lit(1)).alias("n_readings")))
 
 
 def count_readings_per_location(readings: DataFrame) -> DataFrame:
+    """Readings per verbatim location, null stations included."""
     return readings.groupBy("location").agg(F.count(F.lit(1)).alias("n_readings"))
 
 
 def temp_range_by_station(readings: DataFrame) -> DataFrame:
+    """Minimum and maximum temperature per station."""
     return (readings.where(F.col("station").isNotNull())
             .groupBy("station").agg(F.min("temp_c").alias("min_c"), F.max("temp_c").alias("max_c")))
 
@@ -61,11 +64,13 @@ def temp_range_by_location_scaled(readings: DataFrame, factor: float) -> DataFra
 
 
 def count_alerts_per_station(alerts: DataFrame) -> DataFrame:
+    """Alerts per verbatim station, every type included."""
     return (alerts.where(F.col("station").isNotNull())
             .groupBy("station").agg(F.count(F.lit(1)).alias("n_alerts")))
 
 
 def alert_colors_by_station(alerts: DataFrame) -> DataFrame:
+    """Green (exactly 'clear') and red alert counts per station."""
     red = is_red(F.col("alert_type"))
     return (alerts.where(F.col("station").isNotNull())
             .groupBy("station")
@@ -73,6 +78,7 @@ def alert_colors_by_station(alerts: DataFrame) -> DataFrame:
 
 
 def avg_temp_by_station(readings: DataFrame) -> DataFrame:
+    """Mean temperature per station as a double; sums do not wrap."""
     return (readings.where(F.col("station").isNotNull())
             .groupBy("station")
             .agg(double_average(F.sum(F.col("temp_c").cast("bigint")), F.count(F.lit(1))).alias("avg_c")))
@@ -125,54 +131,66 @@ def latest_temp_and_alert_of(readings: DataFrame, alerts: DataFrame) -> DataFram
 # -- (spark, tables_dir) forms ----------------------------------------------------------
 
 def readings_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per station of the tables folder."""
     return count_readings_per_station(station_readings(spark, tables_dir))
 
 
 def readings_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per location of the tables folder."""
     return count_readings_per_location(load_readings(spark, tables_dir))
 
 
 def temp_range_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimum and maximum per station of the tables folder."""
     return temp_range_by_station(station_readings(spark, tables_dir))
 
 
 def temp_range_per_location_scaled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-location range converted with the coded factor 1.9 (x 1.9 + 32)."""
     return temp_range_by_location_scaled(load_readings(spark, tables_dir), CODED_FACTOR)
 
 
 def alerts_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts per station of the tables folder."""
     return count_alerts_per_station(station_alerts(spark, tables_dir))
 
 
 def alert_colors_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Green and red alert counts per station of the tables folder."""
     return alert_colors_by_station(station_alerts(spark, tables_dir))
 
 
 def avg_temp_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean temperature per station of the tables folder."""
     return avg_temp_by_station(station_readings(spark, tables_dir))
 
 
 def alerts_with_running_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each alert with its station's running statistics at the alert's time."""
     return alerts_with_running_stats_of(station_readings(spark, tables_dir),
                                         station_alerts(spark, tables_dir)).drop("sum_c")
 
 
 def min_temp_at_first_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's running minimum at its first joined alert."""
     return min_temp_at_first_alert_of(
         alerts_with_running_stats_of(station_readings(spark, tables_dir), station_alerts(spark, tables_dir)))
 
 
 def max_temp_at_first_hourly_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's running maximum at its first joined alert of every hour."""
     return max_temp_at_first_hourly_alert_of(
         alerts_with_running_stats_of(station_readings(spark, tables_dir), station_alerts(spark, tables_dir)))
 
 
 def avg_temp_at_last_hourly_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's single-precision running mean at its last joined alert of every hour."""
     return avg_temp_at_last_hourly_alert_of(
         alerts_with_running_stats_of(station_readings(spark, tables_dir), station_alerts(spark, tables_dir)))
 
 
 def latest_temp_and_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest temperature and latest alert type of stations having both."""
     return latest_temp_and_alert_of(station_readings(spark, tables_dir), station_alerts(spark, tables_dir))
 
 

@@ -64,4 +64,5 @@ def temperature_trend(readings: DataFrame, segment_seconds: int = 3600) -> DataF
 
 
 def fold_temperature_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The temperature trend fold over the tables folder's readings."""
     return temperature_trend(station_readings(spark, tables_dir))

@@ -33,6 +33,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
+    """A named Parquet table of a tables folder, optionally with an explicit schema."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

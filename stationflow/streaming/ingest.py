@@ -75,4 +75,5 @@ def landing_stream(spark: SparkSession, landing: str, kind: str,
 
 
 def landing_schema(kind: str) -> T.StructType:
+    """The typed schema of a landing table ('readings' or 'alerts')."""
     return _PARSERS[kind][2]

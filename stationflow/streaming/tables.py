@@ -26,6 +26,7 @@ _DELETED = "_deleted"
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
         reader = spark.read
         if schema is not None:
