@@ -113,15 +113,21 @@ def write_topic_records(records: DataFrame, path: str, fmt: str = "parquet",
     records.write.mode(mode).format(fmt).options(**options).partitionBy("topic").save(path)
 
 
-def trace_lines(records: DataFrame, query_id: int) -> DataFrame:
+def trace_lines(records: DataFrame, query_id: int, int_width: int | None = None) -> DataFrame:
     """One readable text line per outgoing record, tagged with its query number.
 
-    The value is shown as text, or as hex when it is binary (the 64- and
-    32-bit wire values).
+    ``int_width`` (4 or 8) reads a binary value as a big-endian signed integer;
+    other binary values are read as UTF-8 text.
     """
     value = F.col("value")
     if isinstance(records.schema["value"].dataType, T.BinaryType):
-        value = F.hex(value)
+        if int_width:
+            unsigned = F.conv(F.hex(value), 16, 10).cast("decimal(20,0)")
+            wrap = F.lit(str(2 ** (8 * int_width))).cast("decimal(20,0)")
+            half = F.lit(str(2 ** (8 * int_width - 1))).cast("decimal(20,0)")
+            value = F.when(unsigned >= half, unsigned - wrap).otherwise(unsigned).cast("bigint")
+        else:
+            value = F.decode(value, "UTF-8")
     return records.select(F.format_string("-%d- Outgoing record - key %s value %s", F.lit(query_id),
                                           F.coalesce(F.col("key"), F.lit("null")),
                                           F.coalesce(value.cast("string"), F.lit("null"))).alias("value"))

@@ -145,3 +145,7 @@ def test_wire_values_windows_and_trace(spark):
     assert doubled.v2 == -10
     lines = trace_lines(df.select("key", F.col("v").cast("string").alias("value")), 3).collect()
     assert lines[0].value == "-3- Outgoing record - key WS1 value -5"
+    wire = trace_lines(df.select("key", int32_bytes(F.col("v")).alias("value")), 7, int_width=4).collect()
+    assert wire[0].value == "-7- Outgoing record - key WS1 value -5"
+    text = trace_lines(df.select("key", F.lit("Min 1/Max 2").cast("binary").alias("value")), 3).collect()
+    assert text[0].value == "-3- Outgoing record - key WS1 value Min 1/Max 2"
