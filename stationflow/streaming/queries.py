@@ -115,34 +115,46 @@ def min_temp_of_red_stations(readings: DataFrame, alerts: DataFrame, table: Upse
     return start_batches(agg, upsert, checkpoint, trigger)
 
 
+def _hourly(both: DataFrame, max_lateness: str | None) -> tuple[DataFrame, object]:
+    """Watermark (when a lateness bound is accepted) and the hour window to group by.
+
+    Grouping by the event-time window lets Spark drop a window's state once
+    the watermark passes its end; without ``max_lateness`` nothing is dropped
+    and state is kept for every hour.
+    """
+    if max_lateness:
+        both = both.withWatermark("ts", max_lateness)
+    return both, F.window("ts", "1 hour").alias("hour")
+
+
 def hourly_max_of_alert_locations(readings: DataFrame, alerts: DataFrame, table: UpsertTable, checkpoint: str,
-                                  trigger: dict | None = None) -> StreamingQuery:
-    """Hourly maximum per location with an alert in that hour; no record is dropped as late."""
-    both = tagged_union(readings, alerts).withColumn("window_start", hour_start(F.col("ts")))
-    agg = both.groupBy("location", "window_start").agg(
+                                  trigger: dict | None = None, max_lateness: str | None = None) -> StreamingQuery:
+    """Hourly maximum per location with an alert in that hour; by default no record is dropped as late."""
+    both, hour = _hourly(tagged_union(readings, alerts), max_lateness)
+    agg = both.groupBy("location", hour).agg(
         F.max("temp_c").alias("max_c"),
         F.count_if(F.col("kind") == READING).alias("n_r"), F.count_if(F.col("kind") == ALERT).alias("n_a"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.apply(batch.where((F.col("n_r") > 0) & (F.col("n_a") > 0))
-                    .select("location", "window_start", "max_c"), batch_id)
+                    .select("location", F.col("hour.start").alias("window_start"), "max_c"), batch_id)
 
     return start_batches(agg, upsert, checkpoint, trigger)
 
 
 def hourly_avg_of_red_stations(readings: DataFrame, alerts: DataFrame, table: UpsertTable, checkpoint: str,
-                               trigger: dict | None = None) -> StreamingQuery:
-    """Hourly mean per station with a red alert in that hour; no record is dropped as late."""
-    both = (tagged_union(readings, alerts).where(F.col("station").isNotNull())
-            .withColumn("window_start", hour_start(F.col("ts"))))
-    agg = both.groupBy("station", "window_start").agg(
+                               trigger: dict | None = None, max_lateness: str | None = None) -> StreamingQuery:
+    """Hourly mean per station with a red alert in that hour; by default no record is dropped as late."""
+    both, hour = _hourly(tagged_union(readings, alerts).where(F.col("station").isNotNull()), max_lateness)
+    agg = both.groupBy("station", hour).agg(
         F.sum(F.col("temp_c").cast("bigint")).alias("sum_c"),
         F.count_if(F.col("kind") == READING).alias("n_r"),
         F.count_if((F.col("kind") == ALERT) & is_red(F.col("alert_type"))).alias("n_red"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.apply(batch.where((F.col("n_r") > 0) & (F.col("n_red") > 0)).select(
-            "station", "window_start", double_average(F.col("sum_c"), F.col("n_r")).alias("avg_c")), batch_id)
+            "station", F.col("hour.start").alias("window_start"),
+            double_average(F.col("sum_c"), F.col("n_r")).alias("avg_c")), batch_id)
 
     return start_batches(agg, upsert, checkpoint, trigger)
 
