@@ -149,3 +149,14 @@ def test_wire_values_windows_and_trace(spark):
     assert wire[0].value == "-7- Outgoing record - key WS1 value -5"
     text = trace_lines(df.select("key", F.lit("Min 1/Max 2").cast("binary").alias("value")), 3).collect()
     assert text[0].value == "-3- Outgoing record - key WS1 value Min 1/Max 2"
+
+
+def test_grace_keeps_records_that_arrive_within_it(spark):
+    arrivals = ["10:10", "11:05", "10:20", "11:30", "10:40"]
+    rows = [("WS1", "Coimbra", 1, BASE.replace(hour=int(t[:2]), minute=int(t[3:])), 0, i)
+            for i, t in enumerate(arrivals)]
+    df = spark.createDataFrame(rows, "station string, location string, temp_c int, ts timestamp, "
+                                     "partition int, offset long")
+    late = {r.offset: r.late for r in mark_late(df, grace_seconds=20 * 60).collect()}
+    # The 10:00 window closes at 11:20 with 20 minutes of grace: 10:20 arrives in time, 10:40 after 11:30 does not.
+    assert late == {0: False, 1: False, 2: False, 3: False, 4: True}
