@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library relies on: UTC clock hours, AQE re-planning
 # (partition coalescing and skew splitting), keyed streaming state in RocksDB
@@ -39,22 +40,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, landing tables and lineage cuts live below it, so
-    they survive the loss of any executor. Raises when the setting is absent:
-    a machine-local fallback would not survive on a cluster.
+    they survive the loss of any executor. Where the setting is absent, a
+    session on one machine (master ``local``) gets a fresh temporary folder;
+    a cluster session raises, since no machine-local folder would be shared.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return root.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use the session's checkpoint folder, setting ``default`` only when none is set."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        spark.sparkContext.setCheckpointDir(default)
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stationflow-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
@@ -62,3 +56,10 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/stationflow/{name}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back: lineage ends there."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
