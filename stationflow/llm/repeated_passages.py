@@ -151,7 +151,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     repeated = (paths.groupBy("anchor")
                 .agg(F.count("*").alias("n"), F.min("path").alias("low"), F.max("path").alias("high"))
                 .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("branches")))
-    shared = stored(paths.join(repeated, "anchor"), "repeated_paths")
+    # Written first, so that the join reads two plain shuffles and can split a very common anchor.
+    shared = stored(paths.join(stored(repeated, "repeated_anchors"), "anchor"), "repeated_paths")
 
     branching = shared.where("branches")
     to_read = (branching.groupBy("anchor", "path")
@@ -165,6 +166,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     again = edges.groupBy("anchor", "edge").agg(F.sum("seen").alias("n")).where("n > 1").drop("n")
     masks = (edges.join(again, ["anchor", "edge"]).groupBy("anchor", "path")
              .agg(F.expr("bit_or(shiftleft(1L, nth))").alias("repeated")))
+    masks = stored(masks, "branching_masks")
 
     spans = (shared.where("NOT branches").withColumn("repeated", F.expr("shiftleft(1L, edges) - 1"))
              .select("id", "text_key", "start", "repeated")
