@@ -10,7 +10,8 @@ An exact set join in two filters and a check:
    ones as pairs of neighbours in that order, which are far more telling.
 3. *Check.* Sets under one index key are compared with the most typical set
    there, which joins almost every large group through few comparisons. Only
-   sets still in different groups are then compared with each other.
+   sets still in different groups are then compared with each other, and only
+   where sketches of both leave room for a link.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 SCREEN_SHARE = 0.04
 """Share of a set by which its screening prefix is extended."""
+SKETCH_BITS = 1024
+SKETCH = [f"bits_{i}" for i in range(SKETCH_BITS // 64)]
 RARE = 16
 """Shingles in at most this many of the remaining sets are indexed alone."""
 
@@ -91,6 +94,27 @@ def _tokens(size: int, percent: int, extend: float | None):
     return run
 
 
+def _sketches(size: int):
+    """Per text, the parity of its shingle count in each of 1,024 hash buckets.
+
+    Every shingle that only one of two sets holds flips one bit, so two
+    sketches differ in at most as many bits as their sets do in shingles.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            for batch in (chunk.slice(i, 1000) for i in range(0, chunk.num_rows, 1000)):
+                rows, hashes = _shingles(batch.column("text"), size)
+                bits = np.bincount(rows * SKETCH_BITS + (hashes % np.uint64(SKETCH_BITS)).astype(np.int64),
+                                   minlength=batch.num_rows * SKETCH_BITS) & 1
+                parts = np.packbits(bits.astype(np.uint8)).view(np.int64).reshape(batch.num_rows, -1)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("node"), *(pa.array(np.ascontiguousarray(x)) for x in parts.T)],
+                    names=["node", *SKETCH])
+
+    return run
+
+
 def _alike(size: int, percent: int):
     """Keep the pairs of texts whose shingle sets are similar enough."""
 
@@ -118,6 +142,12 @@ def _may_link(percent: int) -> Column:
     return (100 * smaller >= percent * larger) & (100 * most >= percent * (F.col("n_a") + F.col("n_b") - most))
 
 
+def _close(percent: int) -> Column:
+    """The sketches leave room for a link: they never rule out a pair that has one."""
+    apart = sum((F.bit_count(F.col(f"{x}_a").bitwiseXOR(F.col(f"{x}_b"))) for x in SKETCH), F.lit(0))
+    return (100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """(id, n_shingles, component_id), one row per row of ``docs``.
@@ -151,6 +181,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     same = F.col("id").eqNullSafe(F.col("at.id")) & (F.col("source.text_key") == F.col("at.text_key"))
     texts = stored(source.alias("source").join(screened.select("node", "n", "at"), same)
                    .select("node", "n", "text").dropDuplicates(["node"]), "similar_texts")
+    sketches = stored(texts.select("node", "text").mapInArrow(
+        _sketches(shingle_words), T.StructType([node_n[0], *(T.StructField(x, long) for x in SKETCH)])), "sketches")
 
     tokens = stored(texts.select("text").mapInArrow(_tokens(shingle_words, percent, None), token_row), "shingles")
     counts = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
@@ -187,9 +219,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = stored(connected_components(links), "first_groups")
     grouped = index.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed_keys = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_rows = stored(grouped.join(mixed_keys.where("low != high").select("key"), "key"), "open_index")
-    side = lambda x: open_rows.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "alone", "component")])
-    rest = (side("a").join(side("b"), "key").where("component_a < component_b").where(_may_link(percent))
+    open_rows = stored(grouped.join(mixed_keys.where("low != high").select("key"), "key").join(sketches, "node"), "open_index")
+
+    def side(x: str) -> DataFrame:
+        return open_rows.select("key", *[F.col(c).alias(f"{c}_{x}") for c in open_rows.columns if c != "key"])
+
+    rest = (side("a").join(side("b"), "key").where("component_a < component_b").where(_may_link(percent)).where(_close(percent))
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
     groups = connected_components(links.unionByName(linked(rest)))
 
