@@ -18,12 +18,18 @@ BYTE_COST = -20.0
 
 @dataclass
 class Pieces:
-    """Piece to (log-probability, id), the ids of the 256 byte pieces, and every id's bytes."""
+    """Piece to (log-probability, id), the ids of the 256 byte pieces, and every id's bytes.
+
+    ``endings`` also holds every ending of a piece, with None unless it is a
+    piece itself, so that a search for pieces that end somewhere knows when to stop.
+    """
 
     scores: dict[str, tuple[float, int]]
     byte_ids: list[int]
     spelled: list[bytes]
-    longest: int
+
+    def __post_init__(self):
+        self.endings = {piece[i:]: self.scores.get(piece[i:]) for piece in self.scores for i in range(len(piece))}
 
     def fallback(self, char: str) -> bytes:
         return (SPACE if char == WRITTEN else char).encode()
@@ -51,7 +57,7 @@ def load_pieces(path: str | None = None) -> Pieces:
     for b, i in enumerate(byte_ids):
         spelled[i] = bytes([b])
     table = {model.id_to_piece(i): (s, i) for i, s in scores.items()}
-    return Pieces(table, byte_ids, spelled, max(map(len, table)))
+    return Pieces(table, byte_ids, spelled)
 
 
 def pretokens(text: str) -> list[str]:
@@ -61,30 +67,66 @@ def pretokens(text: str) -> list[str]:
     return text.split(" ")
 
 
-def forward(token: str, pieces: Pieces, best: list[float], counts: list[int], known: int,
-            arcs: list[list[tuple[int, float, int]]] | None = None) -> None:
-    """Extend the best scores of the first ``known`` characters to the whole token.
+class Forward:
+    """Best segmentations of every prefix of a word, extended character by character.
 
-    ``best[j]`` is the highest score of a segmentation of the first j
-    characters and ``counts[j]`` its number of pieces. ``arcs[j]`` collects the
-    lattice: (start, score, piece id or -1 for bytes) of pieces that end at j.
+    ``best[j]`` and ``second[j]`` are the two highest scores over the first j
+    characters, ``counts[j]`` the best one's number of pieces and ``back[j]``
+    its last piece: (start, id), with id -1 for a character spelled as bytes.
     """
-    get, longest = pieces.scores.get, pieces.longest
-    del best[known + 1:], counts[known + 1:]
-    for end in range(known + 1, len(token) + 1):
-        top, count, ending = -math.inf, 0, []
-        for start in range(max(0, end - longest), end):
-            found = get(token[start:end])
-            if found:
-                ending.append((start, *found))
-                if best[start] + found[0] > top:
-                    top, count = best[start] + found[0], counts[start] + 1
-        if not ending or ending[-1][0] != end - 1:
-            size = len(pieces.fallback(token[end - 1]))
-            ending.append((end - 1, BYTE_COST * size, -1))
-            if best[end - 1] + BYTE_COST * size > top:
-                top, count = best[end - 1] + BYTE_COST * size, counts[end - 1] + size
-        best.append(top)
-        counts.append(count)
-        if arcs is not None:
-            arcs.append(ending)
+
+    def __init__(self, pieces: Pieces):
+        self.pieces = pieces
+        self.best, self.second, self.counts, self.back = [0.0], [-math.inf], [0], [(0, -1)]
+
+    def read(self, word: str, known: int = 0) -> None:
+        """Take in ``word``, whose first ``known`` characters equal those of the last one."""
+        best, second, counts, back = self.best, self.second, self.counts, self.back
+        for column in (best, second, counts, back):
+            del column[known + 1:]
+        get = self.pieces.endings.get
+        for end in range(known + 1, len(word) + 1):
+            top = next_best = -math.inf
+            came = -1
+            for start in range(end - 1, -1, -1):
+                found = get(word[start:end], 0)
+                if found:
+                    score = best[start] + found[0]
+                    if score > top:
+                        other = second[start] + found[0]
+                        next_best = top if top > other else other
+                        top, came, piece = score, start, found[1]
+                    elif score > next_best:
+                        next_best = score
+                elif found == 0:  # no piece ends like this
+                    break
+            count = counts[came] + 1 if came >= 0 else 0
+            if word[end - 1] not in self.pieces.scores:
+                size = len(self.pieces.fallback(word[end - 1]))
+                score, other = best[end - 1] + BYTE_COST * size, second[end - 1] + BYTE_COST * size
+                if score > top:
+                    top, next_best, came, piece, count = score, max(top, other), end - 1, -1, counts[end - 1] + size
+                else:
+                    next_best = max(next_best, score)
+            best.append(top)
+            second.append(next_best)
+            counts.append(count)
+            back.append((came, piece))
+
+    def ids(self, word: str) -> list[int]:
+        """Piece ids of the whole word's best segmentation."""
+        found, at = [], len(word)
+        while at:
+            at, piece = self.back[at]
+            found += [piece] if piece >= 0 else [self.pieces.byte_ids[b] for b in reversed(self.pieces.fallback(word[at]))]
+        return found[::-1]
+
+
+def shared_start(a: str, b: str) -> int:
+    """Length of the longest common prefix."""
+    shared = 0
+    for x, y in zip(a, b):
+        if x != y:
+            break
+        shared += 1
+    return shared

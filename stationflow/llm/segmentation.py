@@ -9,7 +9,9 @@ text combine those of its pre-tokens.
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationflow.llm.pieces import SPACE, Pieces, forward, load_pieces, pretokens
+from stationflow.llm.pieces import BYTE_COST, SPACE, Forward, Pieces, load_pieces, pretokens, shared_start
 from stationflow.llm.words import chunks
 
 BEST = 3
@@ -25,11 +27,24 @@ KEPT_TOKENS = 300_000
 """Segmentations a task keeps between batches; beyond it starts afresh."""
 
 
+def _ending_at(word: str, end: int, pieces: Pieces) -> Iterator[tuple[int, float, int]]:
+    """(start, score, id) of the lattice's pieces that end at ``end``; id -1 for bytes."""
+    for start in range(end - 1, -1, -1):
+        found = pieces.endings.get(word[start:end], 0)
+        if found:
+            yield start, *found
+        elif found == 0:
+            break
+    if word[end - 1] not in pieces.scores:
+        yield end - 1, BYTE_COST * len(pieces.fallback(word[end - 1])), -1
+
+
 def segmentations(token: str, pieces: Pieces, n: int) -> list[tuple[float, list[int]]]:
     """(score, piece ids) of the ``n`` best segmentations of ``▁`` and a pre-token, best first."""
     word = SPACE + token
-    best, arcs = [0.0], [[]]
-    forward(word, pieces, best, [0], 0, arcs)
+    ahead = Forward(pieces)
+    ahead.read(word)
+    best = ahead.best
     agenda, found, order = [(-best[-1], 0, len(word), 0.0, None)], [], 0
     while agenda and len(found) < n:
         total, _, at, behind, rest = heapq.heappop(agenda)
@@ -40,7 +55,7 @@ def segmentations(token: str, pieces: Pieces, n: int) -> list[tuple[float, list[
                 ids += [pieces.byte_ids[b] for b in pieces.fallback(word[start])] if piece < 0 else [piece]
             found.append((-total, ids))
             continue
-        for start, score, piece in arcs[at]:
+        for start, score, piece in _ending_at(word, at, pieces):
             order += 1
             heapq.heappush(agenda, (-(best[start] + score + behind), order, start, score + behind, (piece, start, rest)))
     return found
@@ -80,17 +95,20 @@ def encode(docs: DataFrame, pieces: Pieces, text_col: str = "text", n: int = BES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places: dict[str, int] = {}
+        search = lru_cache(100_000)(lambda token: segmentations(token, pieces, n))
         packed, scores, gaps = [], [], []
         for batch in chunks(batches):
             texts = [pretokens(t) if t else [] for t in batch.column("text").to_pylist()]
             if len(places) > KEPT_TOKENS:
                 places, packed, scores, gaps = {}, [], [], []
-            for token in set().union(*texts).difference(places):
-                found = segmentations(token, pieces, min(n, 2))
-                places[token] = len(packed)
-                packed.append(np.array(found[0][1], np.int32).tobytes())
-                scores.append(found[0][0])
-                gaps.append(found[0][0] - found[1][0] if len(found) > 1 else np.inf)
+            ahead, last = Forward(pieces), ""
+            for token in sorted(set().union(*texts).difference(places)):
+                word = SPACE + token
+                ahead.read(word, shared_start(word, last))
+                last, places[token] = word, len(packed)
+                packed.append(array("i", ahead.ids(word)).tobytes())
+                scores.append(ahead.best[-1])
+                gaps.append(ahead.best[-1] - ahead.second[-1])
             all_scores, all_gaps = np.array(scores), np.array(gaps)
             ids, totals, others = [], [], []
             for words in texts:
@@ -100,7 +118,7 @@ def encode(docs: DataFrame, pieces: Pieces, text_col: str = "text", n: int = BES
                 totals.append(total)
                 gap = all_gaps[at]
                 near = np.argpartition(gap, n - 2)[:n - 1] if len(gap) > n - 1 > 0 else np.arange(len(gap) if n > 1 else 0)
-                few = [segmentations(words[i], pieces, n) for i in near]
+                few = [search(words[i]) for i in near]
                 best = best_of_text(few, gap[near], n)[1:] if len(few) else []
                 others.append([{"score": total - below, "changes": [
                     {"position": int(near[i]), "ids": few[i][choice][1]} for i, choice in changed.items()]}

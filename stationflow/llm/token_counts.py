@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationflow.llm.pieces import SPACE, Pieces, forward, load_pieces, pretokens
+from stationflow.llm.pieces import SPACE, Forward, Pieces, load_pieces, pretokens, shared_start
 from stationflow.llm.words import chunks
 
 KEPT_TOKENS = 500_000
@@ -23,15 +23,11 @@ KEPT_TOKENS = 500_000
 
 def terminal_counts(tokens: Iterable[str], pieces: Pieces) -> dict[str, int]:
     """Piece count of each pre-token's best segmentation."""
-    found, best, counts, last = {}, [0.0], [0], ""
+    found, trie, last = {}, Forward(pieces), ""
     for token in sorted(tokens):
-        word, shared = SPACE + token, 0
-        for a, b in zip(word, last):
-            if a != b:
-                break
-            shared += 1
-        forward(word, pieces, best, counts, shared)
-        found[token], last = counts[-1], word
+        word = SPACE + token
+        trie.read(word, shared_start(word, last))
+        found[token], last = trie.counts[-1], word
     return found
 
 

@@ -181,7 +181,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int, id_col: str = "vec_i
     shards, blocks = -(-vectors.count() // SHARD_VECTORS) or 1, -(-queries.count() // BLOCK_QUERIES) or 1
     spread = lambda parts: F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    index = stored(vectors.withColumn("shard", spread(shards)).groupBy("dims", "shard").applyInArrow(
+    index = stored(vectors.withColumn("shard", spread(shards)).repartition(shards, "dims", "shard").groupBy("dims", "shard").applyInArrow(
         _build, "dims int, shard int, vectors binary, ids binary, counts binary, edges binary, start int"), "vector_graphs")
     asked = queries.withColumn("block", spread(blocks)).groupBy("dims", "block").applyInArrow(
         _block, "dims int, block int, queries binary, query_ids binary")
