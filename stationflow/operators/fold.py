@@ -2,13 +2,13 @@
 
 A fold visits a key's records in event order, threading an accumulator from an
 initial value. Arbitrary Python steps cannot run as Spark expressions, so the
-fold runs in ``applyInPandas``. To keep every group bounded, the key's records
-are cut into time segments: each (key, segment) is folded from the initial
-value in its own task, and the per-segment results are then merged in segment
-order with the caller's ``combine``. ``init`` must be an identity of
-``combine`` and ``combine`` must be associative; then the result equals one
-left-to-right fold over all records. A hot key is spread over its segments,
-and the merge step sees at most one row per segment.
+fold runs in ``mapInPandas``. Records are range-partitioned by key and event
+order, so a partition holds runs of whole keys and a hot key spreads over
+several partitions. Each run is folded from the initial value while batches
+stream through, and the few partial results of a key are then merged in order
+with the caller's ``combine``. ``init`` must be an identity of ``combine`` and
+``combine`` must be associative; then the result equals one left-to-right fold
+over all records.
 
 The streaming form lives in ``stationflow.streaming.stateful``.
 """
@@ -16,16 +16,14 @@ The streaming form lives in ``stationflow.streaming.stateful``.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationflow.operators.running import time_segment
-
 State = dict
 Step = Callable[[State, dict], State]
 Combine = Callable[[State, State], State]
@@ -53,37 +51,44 @@ def fold_by_key(
     step: Step,
     combine: Combine,
     state_schema: T.StructType,
-    segment_seconds: int = 3600,
-    ts: str = "ts",
 ) -> DataFrame:
     """One row per key: ``key`` plus the fields of ``state_schema`` after folding its records."""
-    order = list(order)
-    key_type = df.schema[key].dataType
-    seg_schema = T.StructType([T.StructField(key, key_type), T.StructField("_segment", T.LongType())]
-                              + list(state_schema.fields))
-    out_schema = T.StructType([T.StructField(key, key_type)] + list(state_schema.fields))
-    names = state_schema.fieldNames()
-
-    def fold_segment(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
-        acc = dict(init)
-        for row in pdf.to_dict("records"):
-            acc = step(acc, row)
-        first = pdf.iloc[0]
-        return pd.DataFrame([{key: first[key], "_segment": int(first["_segment"]),
-                              **{n: acc.get(n) for n in names}}])
-
-    def merge_segments(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_segment", kind="mergesort")
-        acc = dict(init)
-        for row in pdf.to_dict("records"):
-            acc = combine(acc, {n: _plain(row[n]) for n in names})
-        return pd.DataFrame([{key: pdf.iloc[0][key], **{n: acc.get(n) for n in names}}])
+    order, names = list(order), state_schema.fieldNames()
+    key_field = T.StructField(key, df.schema[key].dataType)
+    part_schema = T.StructType([key_field, T.StructField("_part", T.IntegerType()), *state_schema.fields])
+    out_schema = T.StructType([key_field, *state_schema.fields])
+
+    def runs(batches: Iterator[pd.DataFrame], advance: Step) -> Iterator[tuple]:
+        """(key, state) of each run of equal keys, also across batches."""
+        current, acc, started = None, dict(init), False
+        for pdf in batches:
+            for row in pdf.to_dict("records"):
+                value = _plain(row[key])
+                if started and value != current:
+                    yield current, acc
+                    acc = dict(init)
+                current, started = value, True
+                acc = advance(acc, row)
+        if started:
+            yield current, acc
+
+    def frames(rows: Iterator[dict], schema: T.StructType) -> Iterator[pd.DataFrame]:
+        rows = list(rows)
+        yield pd.DataFrame({n: pd.Series([r[n] for r in rows], dtype=object) for n in schema.fieldNames()})
+
+    def fold_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part = TaskContext.get().partitionId()
+        yield from frames(({key: k, "_part": part, **{n: acc.get(n) for n in names}}
+                           for k, acc in runs(batches, step)), part_schema)
+
+    def merge_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        join = lambda acc, row: combine(acc, {n: _plain(row[n]) for n in names})
+        yield from frames(({key: k, **{n: acc.get(n) for n in names}} for k, acc in runs(batches, join)), out_schema)
 
     ship_by_value(fold_by_key, step, combine)
-    segmented = df.withColumn("_segment", time_segment(F.col(ts), segment_seconds))
-    per_segment = segmented.groupBy(key, "_segment").applyInPandas(fold_segment, seg_schema)
-    return per_segment.groupBy(key).applyInPandas(merge_segments, out_schema)
+    in_order = df.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+    partial = in_order.mapInPandas(fold_runs, part_schema)
+    return partial.repartition(key).sortWithinPartitions(key, "_part").mapInPandas(merge_runs, out_schema)
 
 
 def _plain(value):

@@ -24,7 +24,7 @@ from stationflow.functions.records import (
     reading_reject_reason,
     second_field,
 )
-from stationflow.sources.topics import RECORD_ID, distinct_records, read_topic_dump, spread_records, table_path
+from stationflow.sources.topics import RECORD_ID, distinct_records, read_topic_dump, table_path
 
 READING_COLUMNS = ["station", "location", "temp_c", "ts", "partition", "offset"]
 ALERT_COLUMNS = ["station", "location", "alert_type", "color", "ts", "partition", "offset"]
@@ -79,30 +79,19 @@ def alert_rejects(envelope: DataFrame, deduplicate: bool = True) -> DataFrame:
     return _once(flagged.where(F.col("reason").isNotNull()), deduplicate).select(*REJECT_COLUMNS)
 
 
-def read_dump(spark: SparkSession, tables_dir: str, name: str) -> tuple[DataFrame, bool]:
-    """A topic dump of the tables folder, and whether it still needs de-duplication.
-
-    A dump that arrives in fewer input splits than the session has cores is
-    shuffled by record id and de-duplicated right away, so parsing afterwards
-    runs on every core; the de-duplication's aggregate keeps the parse filters
-    from being pushed back into the single scan task. A dump with enough splits
-    is parsed first and de-duplicated on the parsed, pruned columns.
-    """
-    envelope = read_topic_dump(spark, table_path(tables_dir, name))
-    spread = spread_records(envelope)
-    if spread is envelope:
-        return envelope, True
-    return distinct_records(spread), False
+def read_dump(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A topic dump of the tables folder; records are parsed first and de-duplicated on the pruned columns."""
+    return read_topic_dump(spark, table_path(tables_dir, name))
 
 
 def load_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid readings of the tables folder's readings dump, each record once."""
-    return parse_readings(*read_dump(spark, tables_dir, "reading_msgs"))
+    return parse_readings(read_dump(spark, tables_dir, "reading_msgs"))
 
 
 def load_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid alerts of the tables folder's alerts dump, each record once."""
-    return parse_alerts(*read_dump(spark, tables_dir, "alert_msgs"))
+    return parse_alerts(read_dump(spark, tables_dir, "alert_msgs"))
 
 
 def station_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +116,7 @@ def readings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reading_rejects_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The readings quarantine: unparseable records with their reason."""
-    return reading_rejects(*read_dump(spark, tables_dir, "reading_msgs"))
+    return reading_rejects(read_dump(spark, tables_dir, "reading_msgs"))
 
 
 def alerts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +126,7 @@ def alerts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_rejects_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The alerts quarantine: unparseable records with their reason."""
-    return alert_rejects(*read_dump(spark, tables_dir, "alert_msgs"))
+    return alert_rejects(read_dump(spark, tables_dir, "alert_msgs"))
 
 
 # Reference SQL (DuckDB) for the parsed inputs, shared by the per-query SQL of

@@ -187,7 +187,7 @@ def hourly_station_max_on_time_of(marked: DataFrame) -> DataFrame:
             .agg(F.max("temp_c").alias("max_c"), _n().alias("n_readings")))
 
 
-def running_station_stats_of(readings: DataFrame, segment_seconds: int = 60) -> DataFrame:
+def running_station_stats_of(readings: DataFrame, segment_seconds: int = 3600) -> DataFrame:
     """The changelog of every station's aggregates: the values after each reading."""
     running = segmented_running(
         readings.where(F.col("station").isNotNull()),

@@ -87,7 +87,7 @@ def avg_temp_by_station(readings: DataFrame) -> DataFrame:
 # -- queries over the alert-time join -----------------------------------------------
 
 def alerts_with_running_stats_of(readings: DataFrame, alerts: DataFrame,
-                                 segment_seconds: int = 60) -> DataFrame:
+                                 segment_seconds: int = 3600) -> DataFrame:
     """Each alert with a prior reading, with its station's running stats at the alert's ts."""
     joined = join_stream_table_asof(readings.where(F.col("station").isNotNull()),
                                     alerts.where(F.col("station").isNotNull()),

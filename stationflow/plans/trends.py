@@ -55,12 +55,12 @@ def trend_combine(a: State, b: State) -> State:
     }
 
 
-def temperature_trend(readings: DataFrame, segment_seconds: int = 3600) -> DataFrame:
+def temperature_trend(readings: DataFrame) -> DataFrame:
     """Per station: readings, first and last temperature, and rises and falls between readings."""
     return fold_by_key(
         readings.where(F.col("station").isNotNull()).select("station", "temp_c", "ts", "partition", "offset"),
         key="station", order=["ts", "partition", "offset"], init=TREND_INIT,
-        step=trend_step, combine=trend_combine, state_schema=TREND_SCHEMA, segment_seconds=segment_seconds)
+        step=trend_step, combine=trend_combine, state_schema=TREND_SCHEMA)
 
 
 def fold_temperature_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,22 +66,6 @@ def read_topic_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.load(path)
 
 
-def spread_records(envelope: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Hash-distribute records by record id when they arrive in too few input splits.
-
-    A dump written as one large row group is read by a single task, which
-    would then parse every payload alone. Shuffling the raw records by
-    (topic, partition, offset) spreads parsing over all cores, and the later
-    de-duplication on the same id finds its rows already co-located, so it adds
-    no exchange of its own. Inputs that already arrive in enough splits are
-    left as they are. The target is the number of cores the session has.
-    """
-    wanted = min_partitions or envelope.sparkSession.sparkContext.defaultParallelism
-    if envelope.rdd.getNumPartitions() >= wanted:
-        return envelope
-    return envelope.repartition(wanted, *RECORD_ID)
-
-
 def distinct_records(envelope: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): repeated dump rows are copies, keep one."""
     return envelope.dropDuplicates(RECORD_ID)

@@ -21,7 +21,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.functions.records import double_average, event_order, hour_start, is_red
 from stationflow.operators.asof import running_aggregates_at_events
-from stationflow.operators.keyed import sized_broadcast
 from stationflow.plans.snapshots import current_snapshot_of
 from stationflow.streaming.tables import UpsertTable, read_if_exists
 
@@ -211,7 +210,7 @@ def alerts_with_running_stats(readings: DataFrame, alerts: DataFrame, readings_t
                          F.max("temp_c").alias("max_c"), F.sum(F.col("temp_c").cast("bigint")).alias("sum_c")]
             fresh_hours = (batch.where(F.col("kind") == READING)
                            .withColumn("hour", hour_start(F.col("ts"))).groupBy("station", "hour").agg(*stat_cols))
-            known = hours.current()
+            known = hours.current(before=batch_id)
             if known is not None:
                 fresh_hours = _combine_stats(
                     fresh_hours, known.join(fresh_hours.select("station", "hour"), ["station", "hour"], "left_semi"),
@@ -225,12 +224,11 @@ def alerts_with_running_stats(readings: DataFrame, alerts: DataFrame, readings_t
             all_alerts = read_if_exists(spark, alerts_table)
             if lowest is None or all_readings is None or all_alerts is None:
                 return
-            small_cuts = sized_broadcast(cuts, 1_000_000)
-            tail_r = (all_readings.where(F.col("ts") >= F.lit(lowest)).join(small_cuts, "station")
+            tail_r = (all_readings.where(F.col("ts") >= F.lit(lowest)).join(cuts, "station")
                       .where(F.col("ts") >= F.col("cut")).drop("cut"))
-            tail_a = (all_alerts.where(F.col("ts") >= F.lit(lowest)).join(small_cuts, "station")
+            tail_a = (all_alerts.where(F.col("ts") >= F.lit(lowest)).join(cuts, "station")
                       .where(F.col("ts") >= F.col("cut")).drop("cut"))
-            prefix = (hours.current().join(small_cuts, "station").where(F.col("hour") < F.col("cut"))
+            prefix = (hours.current().join(cuts, "station").where(F.col("hour") < F.col("cut"))
                       .groupBy("station").agg(
                           F.sum("n_readings").alias("p_n"), F.min("min_c").alias("p_min"),
                           F.max("max_c").alias("p_max"), F.sum("sum_c").alias("p_sum")))
@@ -270,7 +268,7 @@ def red_zone_minimum(readings: DataFrame, alerts: DataFrame, pairs: UpsertTable,
         try:
             new_pairs = (batch.where((F.col("kind") == READING) & F.col("station").isNotNull())
                          .groupBy("station", "location").agg(F.min("temp_c").alias("min_c")))
-            old_pairs = pairs.current()
+            old_pairs = pairs.current(before=batch_id)
             if old_pairs is not None:
                 merged = (new_pairs.join(old_pairs.withColumnRenamed("min_c", "old"), ["station", "location"], "left")
                           .select("station", "location", F.least("min_c", "old").alias("min_c")))
@@ -281,7 +279,7 @@ def red_zone_minimum(readings: DataFrame, alerts: DataFrame, pairs: UpsertTable,
             new_zones = (batch.where(F.col("kind") == ALERT).groupBy("location").agg(
                 F.max_by(F.struct("alert_type", "ts", "partition", "offset"), event_order()).alias("z"))
                 .select("location", "z.*"))
-            old_zones = zones.current()
+            old_zones = zones.current(before=batch_id)
             if old_zones is not None:
                 cand = new_zones.unionByName(old_zones.join(new_zones.select("location"), "location", "left_semi"))
                 new_zones = cand.groupBy("location").agg(
@@ -292,7 +290,7 @@ def red_zone_minimum(readings: DataFrame, alerts: DataFrame, pairs: UpsertTable,
             red = zones.current().where(is_red(F.col("alert_type"))).select("location")
             mins = (pairs.current().join(red, "location", "left_semi")
                     .groupBy("station").agg(F.min("min_c").alias("min_c"))).persist()
-            before = table.current()
+            before = table.current(before=batch_id)
             if before is None:
                 table.apply(mins, batch_id)
             else:

@@ -68,11 +68,15 @@ class UpsertTable:
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self._snapshot(batch_id)
 
-    def _latest_snapshot(self) -> int | None:
-        snaps = read_if_exists(self.spark, self._snapshots)
-        if snaps is None:
-            return None
-        return snaps.agg(F.max(_BATCH)).collect()[0][0]
+    def _batches(self, folder: str) -> list[int]:
+        """Ids of the completely written batches in a folder, from its listing alone."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+        done = [n for n in names if fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}/_SUCCESS"))]
+        return sorted(int(n.split("=")[1]) for n in done)
 
     def _snapshot(self, batch_id: int) -> None:
         current = self.current()
@@ -80,15 +84,25 @@ class UpsertTable:
             current.withColumn(_DELETED, F.lit(False)).write.mode("overwrite") \
                 .parquet(f"{self._snapshots}/{_BATCH}={batch_id}")
 
-    def current(self) -> DataFrame | None:
-        """The table now: last row per key by batch, deleted keys left out."""
-        log = read_if_exists(self.spark, self._log)
-        if log is None:
-            return None
-        since = self._latest_snapshot()
+    def current(self, before: int | None = None) -> DataFrame | None:
+        """The table now: last row per key by batch, deleted keys left out.
+
+        With ``before``, as it was before that batch. A batch that also writes
+        this table must read it so: when it runs again after a failure, its
+        own first attempt then does not count. Only the last snapshot and the
+        batches after it are read.
+        """
+        earlier = lambda folder: [b for b in self._batches(folder) if before is None or b < before]
+        since = max(earlier(self._snapshots), default=None)
+        batches = [b for b in earlier(self._log) if since is None or b > since]
+        log = None
+        if batches:
+            log = self.spark.read.option("basePath", self._log).parquet(*(f"{self._log}/{_BATCH}={b}" for b in batches))
         if since is not None:
             snap = self.spark.read.parquet(f"{self._snapshots}/{_BATCH}={since}").withColumn(_BATCH, F.lit(since))
-            log = snap.unionByName(log.where(F.col(_BATCH) > F.lit(since)), allowMissingColumns=True)
+            log = snap if log is None else snap.unionByName(log, allowMissingColumns=True)
+        if log is None:
+            return None
         values = [c for c in log.columns if c not in list(self.keys) + [_BATCH]]
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(_BATCH)).alias("_row"))
         return latest.select(*self.keys, "_row.*").where(~F.col(_DELETED)).drop(_DELETED)

@@ -73,9 +73,9 @@ def test_zero_grace_marks_records_of_closed_windows(spark):
     assert late == {0: False, 1: False, 2: True, 3: False, 4: True}
 
 
-def test_fold_by_segments_equals_sequential_fold(spark):
-    df = _readings(spark, n=1500, seed=11)
-    got = {r.station: r.asDict() for r in temperature_trend(df, segment_seconds=900).collect()}
+def test_fold_by_runs_equals_sequential_fold(spark):
+    df = _readings(spark, n=1500, seed=11).repartition(3)
+    got = {r.station: r.asDict() for r in temperature_trend(df).collect()}
     pdf = df.toPandas().sort_values(["ts", "partition", "offset"], kind="mergesort")
     for station, grp in pdf.groupby("station"):
         acc = dict(TREND_INIT)

@@ -1,5 +1,8 @@
 """Continuous queries over file streams: stop, restart and re-delivery give the batch answers."""
 
+import os
+import shutil
+
 import pytest
 
 from stationflow.plans import described, stations
@@ -92,3 +95,27 @@ def test_stream_fold_follows_arrival_then_event_order(spark, streamed):
             expected[station] = acc
     got = {row.station: {k: row[k] for k in TREND_INIT} for row in tables["trend"].current().collect()}
     assert got == expected
+
+
+def _without_last_commit(checkpoint):
+    """A copy of a checkpoint as a crash leaves it: the last micro-batch ran, but was not committed."""
+    last = max(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+    copy = f"{checkpoint}-crashed"
+    shutil.copytree(checkpoint, copy, ignore=lambda folder, names: [
+        n for n in names if folder.endswith("/commits") and n in (str(last), f".{last}.crc")])
+    return copy
+
+
+def test_a_repeated_micro_batch_changes_nothing(spark, streamed):
+    root, tables, batch_r, batch_a = streamed
+    r = ingest.landing_stream(spark, f"{root}/landing/readings", "readings")
+    a = ingest.landing_stream(spark, f"{root}/landing/alerts", "alerts")
+    hours = UpsertTable(spark, f"{tables['asof'].path}-hours", ["station", "hour"])
+    known = to_set(hours.current())
+    queries.alerts_with_running_stats(r, a, f"{root}/landing/readings", f"{root}/landing/alerts", tables["asof"],
+                                      _without_last_commit(f"{root}/ckpt/asof")).awaitTermination()
+    queries.red_zone_minimum(r, a, tables["pairs"], tables["zones"], tables["zone_min"],
+                             _without_last_commit(f"{root}/ckpt/zones")).awaitTermination()
+    assert to_set(hours.current()) == known
+    assert to_set(tables["zone_min"].current()) == to_set(described.min_temp_in_red_zones_of(batch_r, batch_a))
+    assert sum(row.n_readings for row in hours.current().collect()) == batch_r.where("station is not null").count()
