@@ -81,6 +81,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   .select("source", "last_bucket", "end"), "mix_ends")
     plan = targets.join(plan.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left").select(
         F.struct("source", "source_size", "target", "epochs", "last_bucket", "end").alias("mix_plan"))
+    plan = stored(plan, "mix_plan")  # of known size, so that texts need no shuffle while it is small
 
     out = docs.drop("mix").withColumn("mix_row", F.struct(*[x.alias(name) for name, x in fields.items()],
                                                            F.xxhash64(text, f"`{id_col}`").alias("tie")))

@@ -23,7 +23,7 @@ from stationflow.llm.pieces import BYTE_COST, SPACE, Forward, Pieces, load_piece
 from stationflow.llm.words import chunks
 
 BEST = 3
-KEPT_TOKENS = 300_000
+KEPT_TOKENS = 200_000
 """Segmentations a task keeps between batches; beyond it starts afresh."""
 
 
@@ -95,7 +95,7 @@ def encode(docs: DataFrame, pieces: Pieces, text_col: str = "text", n: int = BES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places: dict[str, int] = {}
-        search = lru_cache(100_000)(lambda token: segmentations(token, pieces, n))
+        search = lru_cache(20_000)(lambda token: segmentations(token, pieces, n))
         packed, scores, gaps = [], [], []
         for batch in chunks(batches):
             texts = [pretokens(t) if t else [] for t in batch.column("text").to_pylist()]
