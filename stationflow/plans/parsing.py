@@ -24,6 +24,7 @@ from stationflow.functions.records import (
     reading_reject_reason,
     second_field,
 )
+from stationflow.session import stored
 from stationflow.sources.topics import RECORD_ID, distinct_records, read_topic_dump, table_path
 
 READING_COLUMNS = ["station", "location", "temp_c", "ts", "partition", "offset"]
@@ -104,29 +105,29 @@ def station_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_alerts(spark, tables_dir).where(F.col("station").isNotNull())
 
 
-def write_landing(typed: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write typed rows to a landing table, partitioned by topic partition."""
-    typed.write.mode(mode).partitionBy("partition").parquet(path)
-
-
 def readings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed readings every reading query starts from."""
-    return load_readings(spark, tables_dir)
+    """Land the typed readings every reading query starts from, and quarantine the other records.
+
+    Both tables go to the shared folder; the landed readings are returned.
+    """
+    reading_rejects_query(spark, tables_dir)
+    return stored(load_readings(spark, tables_dir), "landing-readings")
 
 
 def reading_rejects_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The readings quarantine: unparseable records with their reason."""
-    return reading_rejects(read_dump(spark, tables_dir, "reading_msgs"))
+    """Write the readings quarantine: unparseable records with their reason."""
+    return stored(reading_rejects(read_dump(spark, tables_dir, "reading_msgs")), "quarantine-readings")
 
 
 def alerts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed alerts, with colour, every alert query starts from."""
-    return load_alerts(spark, tables_dir)
+    """Land the typed alerts, with colour, every alert query starts from, and quarantine the other records."""
+    alert_rejects_query(spark, tables_dir)
+    return stored(load_alerts(spark, tables_dir), "landing-alerts")
 
 
 def alert_rejects_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The alerts quarantine: unparseable records with their reason."""
-    return alert_rejects(read_dump(spark, tables_dir, "alert_msgs"))
+    """Write the alerts quarantine: unparseable records with their reason."""
+    return stored(alert_rejects(read_dump(spark, tables_dir, "alert_msgs")), "quarantine-alerts")
 
 
 # Reference SQL (DuckDB) for the parsed inputs, shared by the per-query SQL of
