@@ -16,11 +16,15 @@ GREEN_TYPE = "clear"
 CODED_FACTOR = 1.9
 FAHRENHEIT_FACTOR = 1.8
 
+# Characters with the Unicode property White_Space.
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
+
 # Rejection reasons, in the order they are tested.
 NULL_VALUE = "null_value"
 MISSING_FIELD = "missing_field"
 NOT_INTEGER = "not_integer"
 OUT_OF_RANGE = "out_of_range"
+PADDED = "padded"
 
 
 def fields(value: Column, sep: str = ":") -> Column:
@@ -98,6 +102,12 @@ def alert_reject_reason(value: Column) -> Column:
     )
 
 
+def city_reject_reason(city: Column) -> Column:
+    """Why a published city name is unusable (null, or white space around it), or null when it is fine."""
+    ends = [F.substring(city, place, 1).isin(list(WHITE_SPACE)) for place in (1, -1)]
+    return F.when(city.isNull(), F.lit(NULL_VALUE)).when(ends[0] | ends[1], F.lit(PADDED))
+
+
 def alert_color(alert_type: Column) -> Column:
     """'green' only for exactly 'clear' (case and white space matter), else 'red'."""
     return F.when(alert_type == F.lit(GREEN_TYPE), F.lit("green")).otherwise(F.lit("red"))

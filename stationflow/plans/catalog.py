@@ -8,14 +8,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stationflow.functions.records import WHITE_SPACE
 from stationflow.operators.fold import ship_by_value
 from stationflow.plans.database import rejected_changes, usable_changes
 from stationflow.plans.parsing import load_alerts, load_readings
 from stationflow.session import stored
 
-# Characters with the Unicode property White_Space.
-WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
-
 
 def temperature_history_of(temps: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of each stored temperature: the table's row, then its changes by offset.

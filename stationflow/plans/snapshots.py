@@ -9,15 +9,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stationflow.functions.records import city_reject_reason
 from stationflow.sources.topics import read_table
 
 
-def current_snapshot_of(location_msgs: DataFrame) -> DataFrame:
-    """The records of the highest snapshot_id, numbered by offset from 1, cities verbatim."""
+def parse_cities(location_msgs: DataFrame) -> DataFrame:
+    """The city-list records with a usable name, unchanged."""
+    return location_msgs.where(city_reject_reason(F.col("city")).isNull())
+
+
+def city_rejects(location_msgs: DataFrame) -> DataFrame:
+    """The other city-list records, unchanged, with the reason."""
+    return location_msgs.withColumn("reason", city_reject_reason(F.col("city"))).where(F.col("reason").isNotNull())
+
+
+def latest_snapshot_of(location_msgs: DataFrame) -> DataFrame:
+    """The records of the highest snapshot_id with their position by offset, from 1; cities verbatim."""
     latest = location_msgs.agg(F.max("snapshot_id").alias("snapshot_id"))
     current = location_msgs.join(latest, "snapshot_id", "left_semi")
     by_offset = Window.partitionBy("snapshot_id").orderBy("offset")
-    return current.select(F.row_number().over(by_offset).cast("int").alias("position"), "city")
+    return current.select(F.row_number().over(by_offset).cast("int").alias("position"), "city", "snapshot_id", "offset")
+
+
+def current_snapshot_of(location_msgs: DataFrame) -> DataFrame:
+    """The current city list: position and name."""
+    return latest_snapshot_of(location_msgs).select("position", "city")
 
 
 def snapshot_changes_of(location_msgs: DataFrame) -> DataFrame:

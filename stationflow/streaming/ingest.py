@@ -1,4 +1,4 @@
-"""Continuous ingestion of a station topic into a typed landing table and a quarantine.
+"""Continuous ingestion of a topic into a typed landing table and a quarantine.
 
 The topic (a broker subscription, or a folder of envelope dumps) is read as a
 stream with the fixed envelope schema. Each micro-batch is parsed once; valid
@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.plans.parsing import alert_rejects, parse_alerts, parse_readings, reading_rejects
+from stationflow.plans.snapshots import city_rejects, parse_cities
 from stationflow.streaming.tables import append_new_rows
 
 READING_SCHEMA = T.StructType([
@@ -39,23 +40,32 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("offset", T.LongType()),
 ])
 
+CITY_SCHEMA = T.StructType([
+    T.StructField("offset", T.LongType()),
+    T.StructField("snapshot_id", T.LongType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("published_at", T.TimestampType()),
+])
+
 _PARSERS = {
     "readings": (parse_readings, reading_rejects, READING_SCHEMA),
     "alerts": (parse_alerts, alert_rejects, ALERT_SCHEMA),
+    "locations": (parse_cities, city_rejects, CITY_SCHEMA),
 }
 
 
 def start_ingest(envelopes: DataFrame, kind: str, landing: str, quarantine: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
-    """Start ingesting ``kind`` ('readings' or 'alerts') from a streaming envelope DataFrame."""
-    parse, rejects, _ = _PARSERS[kind]
+    """Start ingesting ``kind`` ('readings', 'alerts' or 'locations') from a streaming DataFrame of its records."""
+    parse, rejects, schema = _PARSERS[kind]
+    record_id = [c for c in ("partition", "offset") if c in schema.names]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            append_new_rows(spark, parse(batch), landing, ["partition", "offset"])
-            append_new_rows(spark, rejects(batch), quarantine, ["partition", "offset"])
+            append_new_rows(spark, parse(batch), landing, record_id)
+            append_new_rows(spark, rejects(batch), quarantine, record_id)
         finally:
             batch.unpersist()
 
@@ -75,5 +85,5 @@ def landing_stream(spark: SparkSession, landing: str, kind: str,
 
 
 def landing_schema(kind: str) -> T.StructType:
-    """The typed schema of a landing table ('readings' or 'alerts')."""
+    """The typed schema of a landing table ('readings', 'alerts' or 'locations')."""
     return _PARSERS[kind][2]

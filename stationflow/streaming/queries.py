@@ -21,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.functions.records import double_average, event_order, hour_start, is_red
 from stationflow.operators.asof import running_aggregates_at_events
-from stationflow.plans.snapshots import current_snapshot_of
+from stationflow.operators.lateness import mark_late
+from stationflow.plans.snapshots import latest_snapshot_of
 from stationflow.streaming.tables import UpsertTable, read_if_exists
 
 READING, ALERT = 0, 1
@@ -304,24 +305,63 @@ def red_zone_minimum(readings: DataFrame, alerts: DataFrame, pairs: UpsertTable,
     return start_batches(both, update, checkpoint, trigger, mode="append")
 
 
-def location_snapshot(location_msgs: DataFrame, output: str, checkpoint: str,
+def location_snapshot(location_msgs: DataFrame, table: UpsertTable, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Keep every published snapshot by id; the current list is the highest id.
+    """Overwrite the stored city list, keyed by position, with each newer snapshot.
 
-    A poll's records may arrive over several micro-batches, so records are
-    added to their snapshot's folder; empty polls publish no records and so
-    change nothing.
+    A poll's records may arrive over several micro-batches: those of the stored
+    snapshot join the list, older ones change nothing, and positions that a
+    shorter list no longer has are deleted. Empty polls publish no records.
     """
-    def store(batch: DataFrame, batch_id: int) -> None:
-        batch.select("snapshot_id", "offset", "city").write.mode("append") \
-            .partitionBy("snapshot_id").parquet(output)
-
-    return start_batches(location_msgs, store, checkpoint, trigger, mode="append")
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        columns = ["snapshot_id", "offset", "city"]
+        before, rows = table.current(before=batch_id), batch.select(*columns)
+        if before is not None:
+            rows = rows.unionByName(before.select(*columns))
+        latest = latest_snapshot_of(rows.dropDuplicates(["snapshot_id", "offset"]))
+        gone = None if before is None else before.join(latest, "position", "left_anti")
+        table.apply(latest, batch_id, deletes=gone)
+
+    return start_batches(location_msgs, replace, checkpoint, trigger, mode="append")
+
+
+def hourly_max_on_time(readings: DataFrame, table: UpsertTable, stream_times: UpsertTable, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Hourly maximum and count per station over readings that arrived before their hour closed.
+
+    Each topic partition has its own stream time, the greatest ``ts`` at lower
+    offsets. It is kept in ``stream_times`` between micro-batches, so their
+    borders do not change what is late. Records of a partition must arrive in
+    offset order. Only hours that a micro-batch touches are read back.
+    """
+    hour = ["station", "window_start"]
 
+    def update(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.where(F.col("station").isNotNull()).persist()
+        try:
+            times = batch.groupBy("partition").agg(F.max("ts").alias("stream_time"))
+            on_time = mark_late(batch).where(~F.col("late"))
+            earlier = stream_times.current(before=batch_id)
+            if earlier is not None:
+                known = earlier.withColumnRenamed("stream_time", "earlier_time")
+                closes_at = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+                on_time = on_time.join(known, "partition", "left").where(
+                    F.col("earlier_time").isNull() | (closes_at > F.col("earlier_time")))
+                times = times.unionByName(earlier.join(times, "partition", "left_semi")) \
+                    .groupBy("partition").agg(F.max("stream_time").alias("stream_time"))
+            stream_times.apply(times, batch_id)
+
+            hours = on_time.groupBy(*hour).agg(F.max("temp_c").alias("max_c"), F.count(F.lit(1)).alias("n_readings"))
+            before = table.current(before=batch_id)
+            if before is not None:
+                micros = F.unix_micros(hour_start(F.col("ts")))
+                low, high = batch.agg(F.min(micros), F.max(micros)).first()
+                touched = before.where(F.col("window_start").between(
+                    F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high))))
+                hours = hours.unionByName(touched.join(hours, hour, "left_semi")).groupBy(*hour).agg(
+                    F.max("max_c").alias("max_c"), F.sum("n_readings").alias("n_readings"))
+            table.apply(hours, batch_id)
+        finally:
+            batch.unpersist()
 
-def current_city_list(spark: SparkSession, output: str) -> DataFrame | None:
-    """The stored list of the highest snapshot id, numbered by offset, each record once."""
-    stored = read_if_exists(spark, output)
-    if stored is None:
-        return None
-    return current_snapshot_of(stored.dropDuplicates(["snapshot_id", "offset"]))
+    return start_batches(readings, update, checkpoint, trigger, mode="append")

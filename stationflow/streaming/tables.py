@@ -109,31 +109,35 @@ class UpsertTable:
 
 
 def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str],
-                    partition_by: str = "partition", range_column: str = "offset") -> None:
+                    range_column: str = "offset") -> None:
     """Append rows whose key is not yet in the Parquet table at ``path``.
 
-    Keys are (``partition_by``, ``range_column``) style record ids: existing rows
-    are read back only for the partitions and offset ranges the new rows
-    cover, so replays and overlapping deliveries cost a bounded re-read.
+    Keys are record ids such as (partition, offset): the table is partitioned by
+    those other than ``range_column``. Existing rows are read back only for the
+    partitions and offset ranges the new rows cover, so replays and overlapping
+    deliveries cost a bounded re-read. Rows are written by offset range, so
+    that several tasks share a topic partition.
     """
     keys = list(keys)
+    partition_by = [k for k in keys if k != range_column]
     rows = rows.dropDuplicates(keys).persist()
     try:
         existing = read_if_exists(spark, path)
         if existing is not None:
-            bounds = rows.groupBy(partition_by).agg(F.min(range_column).alias("lo"),
-                                                    F.max(range_column).alias("hi")).collect()
+            bounds = rows.groupBy(*partition_by).agg(F.min(range_column).alias("lo"), F.max(range_column).alias("hi")) \
+                .where(F.col("lo").isNotNull()).collect()
             if not bounds:
                 return
             cover = F.lit(False)
             for b in bounds:
-                cover = cover | ((F.col(partition_by) == F.lit(b[partition_by]))
-                                 & F.col(range_column).between(b["lo"], b["hi"]))
+                inside = F.col(range_column).between(b["lo"], b["hi"])
+                for name in partition_by:
+                    inside = inside & (F.col(name) == F.lit(b[name]))
+                cover = cover | inside
             present = existing.where(cover).select(*keys)
             fresh = rows.join(present, keys, "left_anti")
         else:
             fresh = rows
-        # One file per topic partition per micro-batch.
-        fresh.repartition(partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
+        fresh.repartitionByRange(*keys).write.mode("append").partitionBy(*partition_by).parquet(path)
     finally:
         rows.unpersist()

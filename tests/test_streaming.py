@@ -7,7 +7,7 @@ import pytest
 
 from stationflow.plans import described, stations
 from stationflow.plans.parsing import parse_alerts, parse_readings
-from stationflow.plans.reports import station_summary_of
+from stationflow.plans.reports import drop_late_readings_of, hourly_station_max_on_time_of, station_summary_of
 from stationflow.sources.topics import ENVELOPE_SCHEMA, read_topic_stream
 from stationflow.plans.trends import TREND_INIT, TREND_SCHEMA, trend_step
 from stationflow.streaming import ingest, queries
@@ -20,6 +20,10 @@ EXTRA_READINGS = [("WS1", "Coimbra:-50", "station-readings", 0, 14, at("10:05"))
                   ("WS2", "junk", "station-readings", 0, 15, at("11:30"))]
 
 
+def _on_time_maxima(readings):
+    return hourly_station_max_on_time_of(drop_late_readings_of(readings.where("station is not null")))
+
+
 def _deliver(spark, folder, stream, offsets):
     rows = [r for r in envelopes(spark, stream, EXTRA_READINGS if stream == "reading" else ()).collect()
             if r.offset in offsets]
@@ -32,7 +36,7 @@ def streamed(spark, tmp_path_factory):
     tables = {name: UpsertTable(spark, f"{root}/tables/{name}", keys) for name, keys in {
         "stats": ["station"], "latest": ["station"], "red_min": ["station"], "asof": ["partition", "offset"],
         "pairs": ["station", "location"], "zones": ["location"], "zone_min": ["station"],
-        "trend": ["station"]}.items()}
+        "trend": ["station"], "on_time": ["station", "window_start"], "times": ["partition"]}.items()}
     early, late = set(range(1, 8)), set(range(6, 16))   # offsets 6 and 7 are delivered twice
     for offsets in (early, late):
         for kind, stream in (("readings", "reading"), ("alerts", "alert")):
@@ -50,6 +54,7 @@ def streamed(spark, tmp_path_factory):
                                               tables["asof"], f"{root}/ckpt/asof"),
             queries.red_zone_minimum(r, a, tables["pairs"], tables["zones"], tables["zone_min"],
                                      f"{root}/ckpt/zones"),
+            queries.hourly_max_on_time(r, tables["on_time"], tables["times"], f"{root}/ckpt/on-time"),
             queries.start_upserts(
                 fold_by_key_stream(r.where("station is not null"), "station", ["ts", "partition", "offset"],
                                    TREND_INIT, trend_step, TREND_SCHEMA),
@@ -80,6 +85,7 @@ def test_stream_results_equal_batch(spark, streamed):
     asof = stations.alerts_with_running_stats_of(r, a)
     assert to_set(tables["asof"].current()) == to_set(asof)
     assert to_set(tables["zone_min"].current()) == to_set(described.min_temp_in_red_zones_of(r, a))
+    assert to_set(tables["on_time"].current()) == to_set(_on_time_maxima(r))
 
 
 def test_stream_fold_follows_arrival_then_event_order(spark, streamed):
@@ -116,6 +122,33 @@ def test_a_repeated_micro_batch_changes_nothing(spark, streamed):
                                       _without_last_commit(f"{root}/ckpt/asof")).awaitTermination()
     queries.red_zone_minimum(r, a, tables["pairs"], tables["zones"], tables["zone_min"],
                              _without_last_commit(f"{root}/ckpt/zones")).awaitTermination()
+    queries.hourly_max_on_time(r, tables["on_time"], tables["times"],
+                               _without_last_commit(f"{root}/ckpt/on-time")).awaitTermination()
+    assert to_set(tables["on_time"].current()) == to_set(_on_time_maxima(batch_r))
     assert to_set(hours.current()) == known
     assert to_set(tables["zone_min"].current()) == to_set(described.min_temp_in_red_zones_of(batch_r, batch_a))
     assert sum(row.n_readings for row in hours.current().collect()) == batch_r.where("station is not null").count()
+
+
+# City lists made up for the test: the second poll spans two deliveries, the third is shorter.
+CITY_POLLS = [[(1, 1, "Faro"), (2, 1, " Braga"), (3, 1, None), (4, 2, "Faro")],
+              [(4, 2, "Faro"), (5, 2, "Porto\u3000"), (6, 2, ""), (7, 2, "Faro")],
+              [(8, 3, "Lisboa"), (9, 3, "Beja")]]
+
+
+def test_city_lists_are_landed_and_replace_each_other(spark, tmp_path):
+    schema, root = ingest.landing_schema("locations"), str(tmp_path)
+    table = UpsertTable(spark, f"{root}/list", ["position"])
+    lists = []
+    for rows in CITY_POLLS:
+        spark.createDataFrame([(*row, at("10:00")) for row in rows], schema).coalesce(1).write.mode("append").parquet(f"{root}/topic")
+        stream = spark.readStream.schema(schema).parquet(f"{root}/topic")
+        ingest.start_ingest(stream, "locations", f"{root}/landing", f"{root}/quarantine", f"{root}/ckpt/ingest").awaitTermination()
+        queries.location_snapshot(stream, table, f"{root}/ckpt/list").awaitTermination()
+        lists.append([r.city for r in table.current().orderBy("position").collect()])
+    assert lists == [["Faro"], ["Faro", "Porto\u3000", "", "Faro"], ["Lisboa", "Beja"]]
+    landed = spark.read.schema(schema).parquet(f"{root}/landing").orderBy("offset").collect()
+    assert [(r.offset, r.city) for r in landed] == [(1, "Faro"), (4, "Faro"), (6, ""), (7, "Faro"), (8, "Lisboa"), (9, "Beja")]
+    rejects = spark.read.parquet(f"{root}/quarantine").orderBy("offset").collect()
+    assert [(r.offset, r.city, r.reason) for r in rejects] == [
+        (2, " Braga", "padded"), (3, None, "null_value"), (5, "Porto\u3000", "padded")]
