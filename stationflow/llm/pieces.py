@@ -71,53 +71,51 @@ class Forward:
     """Best segmentations of every prefix of a word, extended character by character.
 
     ``best[j]`` and ``second[j]`` are the two highest scores over the first j
-    characters, ``counts[j]`` the best one's number of pieces and ``back[j]``
-    its last piece: (start, id), with id -1 for a character spelled as bytes.
+    characters, ``counts[j]`` the best one's number of pieces; its last piece
+    starts at ``back[j]`` and is ``last[j]``, -1 for a character spelled as
+    bytes. Entries beyond the word's length are left over from longer words.
     """
 
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
-        self.best, self.second, self.counts, self.back = [0.0], [-math.inf], [0], [(0, -1)]
+        self.best, self.second, self.counts, self.back, self.last = [0.0], [-math.inf], [0], [0], [-1]
 
     def read(self, word: str, known: int = 0) -> None:
         """Take in ``word``, whose first ``known`` characters equal those of the last one."""
-        best, second, counts, back = self.best, self.second, self.counts, self.back
-        for column in (best, second, counts, back):
-            del column[known + 1:]
+        best, second, counts, back, last = self.best, self.second, self.counts, self.back, self.last
+        if len(best) <= len(word):
+            for column in (best, second, counts, back, last):
+                column += [0] * (len(word) + 1 - len(column))
         get = self.pieces.endings.get
         for end in range(known + 1, len(word) + 1):
-            top = next_best = -math.inf
-            came = -1
-            for start in range(end - 1, -1, -1):
+            start = end - 1
+            found = get(word[start], 0)
+            if found:
+                top, piece = best[start] + found[0], found[1]
+                next_best, count = second[start] + found[0], counts[start] + 1
+            else:
+                size = len(self.pieces.fallback(word[start]))
+                top, piece = best[start] + BYTE_COST * size, -1
+                next_best, count = second[start] + BYTE_COST * size, counts[start] + size
+            came = start
+            while start and found != 0:  # 0: no piece ends like this
+                start -= 1
                 found = get(word[start:end], 0)
                 if found:
                     score = best[start] + found[0]
                     if score > top:
                         other = second[start] + found[0]
                         next_best = top if top > other else other
-                        top, came, piece = score, start, found[1]
+                        top, came, piece, count = score, start, found[1], counts[start] + 1
                     elif score > next_best:
                         next_best = score
-                elif found == 0:  # no piece ends like this
-                    break
-            count = counts[came] + 1 if came >= 0 else 0
-            if word[end - 1] not in self.pieces.scores:
-                size = len(self.pieces.fallback(word[end - 1]))
-                score, other = best[end - 1] + BYTE_COST * size, second[end - 1] + BYTE_COST * size
-                if score > top:
-                    top, next_best, came, piece, count = score, max(top, other), end - 1, -1, counts[end - 1] + size
-                else:
-                    next_best = max(next_best, score)
-            best.append(top)
-            second.append(next_best)
-            counts.append(count)
-            back.append((came, piece))
+            best[end], second[end], counts[end], back[end], last[end] = top, next_best, count, came, piece
 
     def ids(self, word: str) -> list[int]:
         """Piece ids of the whole word's best segmentation."""
         found, at = [], len(word)
         while at:
-            at, piece = self.back[at]
+            piece, at = self.last[at], self.back[at]
             found += [piece] if piece >= 0 else [self.pieces.byte_ids[b] for b in reversed(self.pieces.fallback(word[at]))]
         return found[::-1]
 

@@ -45,7 +45,7 @@ def segmentations(token: str, pieces: Pieces, n: int) -> list[tuple[float, list[
     ahead = Forward(pieces)
     ahead.read(word)
     best = ahead.best
-    agenda, found, order = [(-best[-1], 0, len(word), 0.0, None)], [], 0
+    agenda, found, order = [(-best[len(word)], 0, len(word), 0.0, None)], [], 0
     while agenda and len(found) < n:
         total, _, at, behind, rest = heapq.heappop(agenda)
         if not at:
@@ -97,7 +97,7 @@ def encode(docs: DataFrame, pieces: Pieces, text_col: str = "text", n: int = BES
         places: dict[str, int] = {}
         search = lru_cache(20_000)(lambda token: segmentations(token, pieces, n))
         packed, scores, gaps = [], [], []
-        for batch in chunks(batches):
+        for batch in chunks(batches, chunk_bytes=1 << 23):
             texts = [pretokens(t) if t else [] for t in batch.column("text").to_pylist()]
             if len(places) > KEPT_TOKENS:
                 places, packed, scores, gaps = {}, [], [], []
@@ -107,8 +107,8 @@ def encode(docs: DataFrame, pieces: Pieces, text_col: str = "text", n: int = BES
                 ahead.read(word, shared_start(word, last))
                 last, places[token] = word, len(packed)
                 packed.append(array("i", ahead.ids(word)).tobytes())
-                scores.append(ahead.best[-1])
-                gaps.append(ahead.best[-1] - ahead.second[-1])
+                scores.append(ahead.best[len(word)])
+                gaps.append(ahead.best[len(word)] - ahead.second[len(word)])
             all_scores, all_gaps = np.array(scores), np.array(gaps)
             ids, totals, others = [], [], []
             for words in texts:

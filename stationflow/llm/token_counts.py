@@ -27,7 +27,7 @@ def terminal_counts(tokens: Iterable[str], pieces: Pieces) -> dict[str, int]:
     for token in sorted(tokens):
         word = SPACE + token
         trie.read(word, shared_start(word, last))
-        found[token], last = trie.counts[-1], word
+        found[token], last = trie.counts[len(word)], word
     return found
 
 
