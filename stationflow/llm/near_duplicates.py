@@ -184,7 +184,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sketches = stored(texts.select("node", "text").mapInArrow(
         _sketches(shingle_words), T.StructType([node_n[0], *(T.StructField(x, long) for x in SKETCH)])), "sketches")
 
-    tokens = stored(texts.select("text").mapInArrow(_tokens(shingle_words, percent, None), token_row), "shingles")
+    # Hashed again for each use: the list of all shingles is larger than the texts.
+    tokens = texts.select("text").mapInArrow(_tokens(shingle_words, percent, None), token_row)
     counts = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
     ordered = (tokens.join(stored(counts, "shingle_counts"), "token").groupBy("node", "n")
                .agg(F.array_sort(F.collect_list(F.struct("sets", "token"))).alias("known"))
