@@ -3,7 +3,8 @@
     python -m stationflow.streaming.app --readings <src> --alerts <src> --root <shared folder>
         [--format parquet|kafka] [--bootstrap host:port] [--trigger "10 seconds" | --once]
 
-Sources are folders of envelope dumps, or topic names with ``--format kafka``.
+Sources are folders of envelope dumps, or topic names with ``--format kafka``;
+results then also go to their topics on the same broker.
 Everything the job keeps (landing tables, quarantines, result topics,
 checkpoints) lives below ``--root``, a folder every executor can reach; a
 restart with the same root resumes where the job stopped.
@@ -13,10 +14,10 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.session import BASE_CONF
-from stationflow.sources.topics import read_topic_stream
+from stationflow.sources.topics import read_topic_stream, write_topic_records
 from stationflow.streaming import ingest
 from stationflow.streaming.job import start_station_queries
 
@@ -40,11 +41,15 @@ def run(spark: SparkSession, readings: str, alerts: str, root: str, fmt: str = "
     if trigger and trigger.get("availableNow"):
         for q in started:
             q.awaitTermination()
+    send = None
+    if fmt == "kafka":
+        def send(records: DataFrame) -> None:
+            write_topic_records(records, "", "kafka", **{"kafka.bootstrap.servers": bootstrap})
     started += start_station_queries(
         ingest.landing_stream(spark, f"{root}/landing/readings", "readings"),
         ingest.landing_stream(spark, f"{root}/landing/alerts", "alerts"),
         f"{root}/landing/readings", f"{root}/landing/alerts", f"{root}/results", f"{root}/checkpoints/job",
-        trigger, trace=f"{root}/trace" if trace else None)
+        trigger, trace=f"{root}/trace" if trace else None, send=send)
     return started
 
 

@@ -11,6 +11,7 @@ from stationflow.plans.reports import drop_late_readings_of, hourly_station_max_
 from stationflow.sources.topics import ENVELOPE_SCHEMA, read_topic_stream
 from stationflow.plans.trends import TREND_INIT, TREND_SCHEMA, trend_step
 from stationflow.streaming import ingest, queries
+from stationflow.streaming.job import publisher
 from stationflow.streaming.stateful import fold_by_key_stream
 from stationflow.streaming.tables import UpsertTable
 from tests.golden import TRACE, at, envelopes, to_set
@@ -152,3 +153,12 @@ def test_city_lists_are_landed_and_replace_each_other(spark, tmp_path):
     rejects = spark.read.parquet(f"{root}/quarantine").orderBy("offset").collect()
     assert [(r.offset, r.city, r.reason) for r in rejects] == [
         (2, " Braga", "padded"), (3, None, "null_value"), (5, "Porto\u3000", "padded")]
+
+
+def test_published_records_also_go_to_the_broker_writer(spark, tmp_path):
+    sent = []
+    publish = publisher(1, str(tmp_path), send=lambda records: sent.extend(records.collect()))
+    publish(spark.createDataFrame([("WS1", 3), ("WS2", 258)], "station string, n_readings long"), 0)
+    written = spark.read.parquet(f"{tmp_path}/query_id=1/batch=0").select("topic", "key", "value").collect()
+    assert sorted(sent) == sorted(written)
+    assert {r.key: bytes(r.value) for r in sent} == {"WS1": (3).to_bytes(8), "WS2": (258).to_bytes(8)}
