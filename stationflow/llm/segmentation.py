@@ -97,7 +97,7 @@ def encode(docs: DataFrame, pieces: Pieces, text_col: str = "text", n: int = BES
         places: dict[str, int] = {}
         search = lru_cache(20_000)(lambda token: segmentations(token, pieces, n))
         packed, scores, gaps = [], [], []
-        for batch in chunks(batches, chunk_bytes=1 << 23):
+        for batch in chunks(batches, chunk_bytes=1 << 21):
             texts = [pretokens(t) if t else [] for t in batch.column("text").to_pylist()]
             if len(places) > KEPT_TOKENS:
                 places, packed, scores, gaps = {}, [], [], []
