@@ -3,7 +3,8 @@
 Vectors are dealt into shards of bounded size. In each shard, greedy searches
 from a central vector propose neighbours for every vector, and pruning drops a
 proposal when a kept neighbour is clearly closer to it, which leaves few edges
-in many directions. Queries run a beam search over every shard's graph, and
+in many directions. Within a large group of similar vectors all of those stay
+inside, so every vector also keeps a few random edges that lead out. Queries run a beam search over every shard's graph, and
 the best of all shards win. Equal vectors share one place in the graph.
 """
 
@@ -22,6 +23,8 @@ from stationflow.session import stored
 SHARD_VECTORS = 5000
 BLOCK_QUERIES = 1024
 DEGREE = 24
+RANDOM_EDGES = 8
+"""Edges of each vector to random others, which pruning never removes."""
 BUILD_BEAM = 48
 SEARCH_BEAM = 96
 RELAX = 1.44
@@ -94,13 +97,14 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEAM
     n, rng = len(points), np.random.default_rng(seed)
     norms = (points * points).sum(axis=1)
     start = int(((points - points.mean(axis=0)) ** 2).sum(axis=1).argmin())
-    edges = rng.integers(0, n, (n, degree)) if n > 1 else np.full((n, degree), -1)
+    edges = rng.integers(0, n, (n, degree + RANDOM_EDGES)) if n > 1 else np.full((n, degree + RANDOM_EDGES), -1)
+    pruned = edges[:, :degree]
     for _ in range(2):
         order = rng.permutation(n)
         for own in (order[i:i + 512] for i in range(0, n, 512)):
             met = beam_search(points, norms, edges, start, points[own], beam)[0]
-            edges[own] = _prune(points, norms, own, np.concatenate([met, edges[own]], axis=1), degree)
-            source, target = np.repeat(own, degree), edges[own].ravel()
+            pruned[own] = _prune(points, norms, own, np.concatenate([met, pruned[own]], axis=1), degree)
+            source, target = np.repeat(own, degree), pruned[own].ravel()
             source, target = source[target >= 0], target[target >= 0]
             by = np.argsort(target, kind="stable")
             target, source = target[by], source[by]
@@ -110,7 +114,7 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEAM
             fits = nth < back.shape[1]
             back[np.repeat(np.arange(len(nodes)), counts)[fits], nth[fits]] = source[fits]
             if len(nodes):
-                edges[nodes] = _prune(points, norms, nodes, np.concatenate([edges[nodes], back], axis=1), degree)
+                pruned[nodes] = _prune(points, norms, nodes, np.concatenate([pruned[nodes], back], axis=1), degree)
     return edges, start
 
 

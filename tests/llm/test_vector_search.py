@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stationflow.llm import exact_search
+from stationflow.llm import exact_search, vector_graph
 from stationflow.llm.exact_search import exact_top_k
 from stationflow.llm.vector_graph import nearest, similar_vectors
 
@@ -47,7 +47,6 @@ def test_graph_search_on_few_vectors(spark, vectors):
 
 
 def test_recall_over_several_shards(spark, data_dir, monkeypatch):
-    from stationflow.llm import vector_graph
     folder = os.path.join(data_dir, "sf0.1")
     rows = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding").collect()
     ids, points = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
@@ -62,3 +61,21 @@ def test_recall_over_several_shards(spark, data_dir, monkeypatch):
         hits += len(found[q] & set(ids[np.argsort(-row)[:20]]))
     print("recall", hits / (20 * len(scores)))
     assert hits > 0.93 * 20 * len(scores)
+
+
+def test_recall_on_grouped_vectors_in_a_full_shard(spark):
+    rng = np.random.default_rng(3)
+    n = vector_graph.SHARD_VECTORS
+    topics = rng.normal(size=(20, 64))
+    points = topics[rng.integers(0, 20, n)] + 0.1 * rng.normal(size=(n, 64))
+    points[:n // 3] = rng.normal(size=64) + 0.001 * rng.normal(size=(n // 3, 64))  # a third are near copies
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32).astype(float)
+    table = spark.createDataFrame([(i, x) for i, x in enumerate(points.tolist())], "vec_id long, embedding array<float>")
+    found = {}
+    for r in nearest(table.where(f"vec_id >= {n // 3} AND vec_id % 20 = 0"), table, 20).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    asked = [i for i in range(n // 3, n) if i % 20 == 0]
+    scores = points[asked] @ points.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    hits = sum(len(found[q] & set(np.argsort(-row)[:20].tolist())) for q, row in zip(asked, scores))
+    assert hits > 0.98 * 20 * len(asked)
