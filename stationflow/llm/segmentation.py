@@ -40,12 +40,17 @@ def _ending_at(word: str, end: int, pieces: Pieces) -> Iterator[tuple[int, float
 
 
 def segmentations(token: str, pieces: Pieces, n: int) -> list[tuple[float, list[int]]]:
-    """(score, piece ids) of the ``n`` best segmentations of ``▁`` and a pre-token, best first."""
+    """(score, piece ids) of the ``n`` best segmentations of ``▁`` and a pre-token, best first.
+
+    Only the ``n`` best ways from a place to the end can be part of them, so no
+    place is expanded more often and the agenda grows with the length alone.
+    """
     word = SPACE + token
     ahead = Forward(pieces)
     ahead.read(word)
     best = ahead.best
     agenda, found, order = [(-best[len(word)], 0, len(word), 0.0, None)], [], 0
+    visits, behinds = [0] * (len(word) + 1), [[] for _ in range(len(word) + 1)]
     while agenda and len(found) < n:
         total, _, at, behind, rest = heapq.heappop(agenda)
         if not at:
@@ -55,7 +60,17 @@ def segmentations(token: str, pieces: Pieces, n: int) -> list[tuple[float, list[
                 ids += [pieces.byte_ids[b] for b in pieces.fallback(word[start])] if piece < 0 else [piece]
             found.append((-total, ids))
             continue
+        if visits[at] == n:
+            continue
+        visits[at] += 1
         for start, score, piece in _ending_at(word, at, pieces):
+            highest = behinds[start]
+            if len(highest) < n:
+                heapq.heappush(highest, score + behind)
+            elif score + behind > highest[0]:
+                heapq.heapreplace(highest, score + behind)
+            else:
+                continue
             order += 1
             heapq.heappush(agenda, (-(best[start] + score + behind), order, start, score + behind, (piece, start, rest)))
     return found

@@ -21,7 +21,7 @@ def all_segmentations(word, pieces):
             yield sum(scores), parts
 
 
-@pytest.mark.parametrize("word", ["thonhe", "nation", "", "a", "ab☃c", "éüñ", "\n\nx"])
+@pytest.mark.parametrize("word", ["thonhe", "nation", "", "a", "ab☃c", "éüñ", "\n\nx", "x" * 12, "-" * 12])
 def test_best_segmentations_match_full_enumeration(pieces, word):
     truth = sorted((s for s, _ in all_segmentations(SPACE + word, pieces)), reverse=True)[:6]
     found = segmentations(word, pieces, 6)
@@ -30,6 +30,13 @@ def test_best_segmentations_match_full_enumeration(pieces, word):
     assert len({tuple(ids) for _, ids in found}) == len(found)
 
 
+@pytest.mark.parametrize("char", "x-")
+def test_long_run_of_one_character(pieces, char):
+    found = segmentations(char * 100_000, pieces, 3)
+    assert len({tuple(ids) for _, ids in found}) == 3
+    assert all(b"".join(pieces.spelled[i] for i in ids).decode() == " " + char * 100_000 for _, ids in found)
+
+
 def test_shared_prefixes_do_not_change_counts(pieces):
     words = ["the", "then", "thenation", "nation", "", "th", "national", "☃", "then\n", "zzzzqq"]
     assert terminal_counts(words, pieces) == {w: len(segmentations(w, pieces, 1)[0][1]) for w in words}
