@@ -15,7 +15,9 @@ from stationflow.session import stored
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without any letter, which are in no language."""
-    network = language.train(docs, F.lit(True))
+    network = language.train(docs, F.col("lang") != language.UNKNOWN)
+    if network is None:  # no labels to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return language.identify(docs, network).where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
 

@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -17,6 +19,14 @@ def test_stages_keep_clean_documents_and_drop_copies(spark, data_dir):
     assert masked(spark, docs, folder).schema.names == docs.columns and mixed(spark, docs, folder).columns == docs.columns
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_documents_without_language_labels_stay(spark, label):
+    rows = [(1, "some words", label), (2, "été", label), (3, "12 + 3", label), (4, "", label), (5, None, label)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == rows[:2]
+
+
 def test_whole_run(spark, data_dir):
     found = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001"))
     assert found.columns == ["doc_id", "source", "lang", "ids", "score", "others"] and found.where("size(ids) > 0").count() > 50
