@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationflow.llm.vectors import matrix, usable
+from stationflow.llm.vectors import matrix, one_per_id, usable
 from stationflow.session import stored
 
 SCALE = 1024
@@ -75,9 +75,10 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, k: int, id_col: str = "v
     integers. A query's own id is no candidate; with fewer than ``k``
     candidates all are returned. Rows without an id, and vectors that are null,
     empty or hold null or non-finite components take no part; vectors only
-    meet those of their own length. Repeated rows are separate candidates.
+    meet those of their own length. Repeated rows are separate candidates; a
+    repeated query id is searched once.
     """
-    queries, vectors = usable(queries, id_col, vector_col), usable(vectors, id_col, vector_col)
+    queries, vectors = one_per_id(usable(queries, id_col, vector_col)), usable(vectors, id_col, vector_col)
     n, largest, dims = vectors.select(
         F.count("*"), F.max(F.array_max(F.transform("vector", lambda x: F.abs(x.cast("double"))))), F.max("dims")).first()
     bound = int(((largest or 0) * SCALE + 1) ** 2 * (dims or 1)) + 1

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationflow.llm.vectors import matrix, usable
+from stationflow.llm.vectors import matrix, one_per_id, usable
 from stationflow.session import stored
 
 SHARD_VECTORS = 5000
@@ -179,9 +179,10 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int, id_col: str = "vec_i
     Every vector is indexed. A query's own id is no candidate; ties go to
     smaller ids. Rows without an id, and vectors that are null, empty, all zero
     or hold null or non-finite components take no part; vectors only meet
-    those of their own length. Scores are exact.
+    those of their own length. A repeated query id is searched once. Scores are exact.
     """
     queries, vectors = (usable(x, id_col, vector_col, nonzero=True) for x in (queries, vectors))
+    queries = one_per_id(queries)
     shards, blocks = -(-vectors.count() // SHARD_VECTORS) or 1, -(-queries.count() // BLOCK_QUERIES) or 1
     spread = lambda parts: F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))

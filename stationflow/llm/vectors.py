@@ -21,6 +21,11 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str, nonzero: bool = Fal
     return rows.withColumn("dims", F.size("vector"))
 
 
+def one_per_id(queries: DataFrame) -> DataFrame:
+    """One row for each id of usable vectors: results name a query by its id. The smallest vector stays if they differ."""
+    return queries.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("dims", F.size("vector"))
+
+
 def matrix(column: pa.ChunkedArray | pa.Array, rows: int) -> np.ndarray:
     """A column of equally long lists as a matrix of doubles."""
     if isinstance(column, pa.ChunkedArray):

@@ -46,6 +46,14 @@ def test_graph_search_on_few_vectors(spark, vectors):
     assert nearest(table.limit(0), table, 3).count() == nearest(table, table.limit(0), 3).count() == 0
 
 
+def test_repeated_query_rows_are_searched_once(spark, vectors):
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<float>")
+    asked = table.where("vec_id % 50 = 0")
+    for search in (exact_top_k, nearest):
+        once, twice = (sorted(map(tuple, search(q, table, 10).collect())) for q in (asked, asked.union(asked)))
+        assert once == twice
+
+
 def test_recall_over_several_shards(spark, data_dir, monkeypatch):
     folder = os.path.join(data_dir, "sf0.1")
     rows = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding").collect()
