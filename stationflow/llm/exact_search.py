@@ -24,9 +24,11 @@ BIN_BITS = 10
 
 
 def _scores(queries: pa.Table, candidates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Integer scores of a cell, exact in doubles, and which pairs count."""
+    """Exact integer scores of a cell, and which pairs count."""
     scaled = [np.floor(SCALE * matrix(t.column("vector"), t.num_rows)) for t in (queries, candidates)]
     own = np.asarray(queries.column("vec_id"))[:, None] != np.asarray(candidates.column("vec_id"))[None]
+    if np.abs(scaled[0]).max() * np.abs(scaled[1]).max() * scaled[0].shape[1] >= 1 << 52:  # too large for sums of doubles
+        scaled = [x.astype(np.int64) for x in scaled]
     return (scaled[0] @ scaled[1].T).astype(np.int64), own
 
 
@@ -79,13 +81,14 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, k: int, id_col: str = "v
     repeated query id is searched once.
     """
     queries, vectors = one_per_id(usable(queries, id_col, vector_col)), usable(vectors, id_col, vector_col)
-    n, largest, dims = vectors.select(
+    (n_queries, largest_asked, _), (n, largest, dims) = (x.select(
         F.count("*"), F.max(F.array_max(F.transform("vector", lambda x: F.abs(x.cast("double"))))), F.max("dims")).first()
-    bound = int(((largest or 0) * SCALE + 1) ** 2 * (dims or 1)) + 1
-    if bound >= 1 << 52:
-        raise ValueError("components are too large for exact integer scores")
+        for x in (queries, vectors))
+    bound = int(((largest_asked or 0) * SCALE + 1) * ((largest or 0) * SCALE + 1) * (dims or 1)) + 1
+    if bound >= 1 << 62:
+        raise ValueError("components are too large for scores of 64 bits")
     passes = -(-(2 * bound).bit_length() // BIN_BITS)
-    columns, rows = -(-n // CELL_CANDIDATES) or 1, -(-queries.count() // CELL_QUERIES) or 1
+    columns, rows = -(-n // CELL_CANDIDATES) or 1, -(-n_queries // CELL_QUERIES) or 1
     spread = lambda parts: F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts))
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     candidates = vectors.withColumn("column", spread(columns).cast("int")).withColumn("row", every(rows))

@@ -46,6 +46,14 @@ def test_graph_search_on_few_vectors(spark, vectors):
     assert nearest(table.limit(0), table, 3).count() == nearest(table, table.limit(0), 3).count() == 0
 
 
+def test_exact_search_with_large_components(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, [float(x) for x in rng.uniform(-200_000, 200_000, 6)]) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = exact_top_k(table.where("vec_id % 5 = 0"), table, 10)
+    assert sorted(map(tuple, found.collect())) == expected(rows, 5, 10, lambda x: math.floor(1024 * x))
+
+
 def test_repeated_query_rows_are_searched_once(spark, vectors):
     table = spark.createDataFrame(vectors, "vec_id long, embedding array<float>")
     asked = table.where("vec_id % 50 = 0")
