@@ -23,9 +23,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents that share at least 80 percent of their five-word shingles, keep the smallest id."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    kept = groups.where(F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    # An id may be repeated, with the same text or another; null ids come last.
+    keyed = docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_key")))
+    groups = near_duplicates.near_duplicate_groups(keyed, id_col="row_key")
+    kept = groups.where("id = component_id").select(F.col("id").alias("row_key")).distinct()
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -27,6 +27,15 @@ def test_documents_without_language_labels_stay(spark, label):
     assert sorted(map(tuple, kept.collect())) == rows[:2]
 
 
+def test_repeated_ids_keep_one_document_of_each_group(spark):
+    one, other = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    alone = " ".join(f"c{i}" for i in range(60))
+    rows = [(1, one), (1, one), (1, one + " end"), (1, other), (2, one), (None, other), (None, alone), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()]
+    assert len(kept) == 4 and {(1, other), (None, alone), (3, None)} < set(kept) and {r[0] for r in kept} == {None, 1, 3}
+
+
 def test_whole_run(spark, data_dir):
     found = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001"))
     assert found.columns == ["doc_id", "source", "lang", "ids", "score", "others"] and found.where("size(ids) > 0").count() > 50
