@@ -32,8 +32,11 @@ from stationflow.llm.words import chunks
 from stationflow.session import scratch_path
 
 FORMAT = "token_files"
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
 """Words whose ids a task keeps between batches; beyond it starts afresh."""
+WORDS_AT_ONCE = 256
+LETTER_THEN_MARK = r"(\pL)([!-&(-/:-@\[-`{-~])"
+"""Where a word may be cut; not before an apostrophe, which may begin an ending of its own."""
 
 
 def _opened(folder: str) -> tuple[fs.FileSystem, str]:
@@ -116,6 +119,47 @@ class _Reader(DataSourceReader):
                         pa.array(np.diff(cut), pa.int64()), tokens.cast(pa.binary())], names=self.names)
 
 
+class WordEncoder:
+    """Ids of texts, as bytes, for tokenizers that lower-case, drop spaces and part letters from punctuation.
+
+    Each distinct word is encoded once. Words of letters only are encoded many
+    at a time, as the tokenizer numbers them itself.
+    """
+
+    def __init__(self, tokenizer, kind: np.dtype):
+        self.tokenizer, self.kind, self.known = tokenizer, kind, {}
+        self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+    def _alone(self, texts: list[str]) -> list[bytes]:
+        return [np.array(x.ids, self.kind).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        plain = [word for word in words if word.isalpha()]
+        groups = [plain[i:i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)]
+        rest = [word for word in words if not word.isalpha()]
+        for group, found in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, self.kind).tobytes()
+            cuts = [0, *((np.flatnonzero(np.diff(found.word_ids)) + 1) * self.kind.itemsize).tolist(), len(ids)]
+            if len(cuts) == len(group) + 1:
+                self.known.update(zip(group, map(ids.__getitem__, map(slice, cuts[:-1], cuts[1:]))))
+            else:  # letters that the tokenizer does not know as such
+                rest += group
+        self.known.update(zip(rest, self._alone(rest)))
+
+    def encode(self, column: pa.Array) -> list[bytes]:
+        """Ids of every text of a string array without nulls."""
+        apart = pa.compute.replace_substring_regex(pa.compute.ascii_lower(column), LETTER_THEN_MARK, r"\1 \2")
+        texts = [text.replace("\n", " ").split(" ") for text in apart.to_pylist()]
+        if len(self.known) > KEPT_WORDS:
+            self.known = {}
+        self._learn(set().union(*texts).difference(self.known))
+        ids = [b"".join(map(self.known.__getitem__, words)) for words in texts]
+        for i, text in enumerate(column.to_pylist()):
+            if any(token in text for token in self.special):
+                ids[i], = self._alone([text])
+        return ids
+
+
 class TokenFiles(DataSource):
     """Spark reads and writes the folder given as ``path`` with ``format("token_files")``."""
 
@@ -147,10 +191,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
     """Encode every text, append ``end_id`` and write the ids in ascending order of ``id_col``, null ids first.
 
     Null and empty texts hold only ``end_id``. Rows with the same id follow one
-    another; other columns are not written. With ``words_apart`` a word between
-    spaces is encoded once for many texts; that suits tokenizers that drop
-    spaces and never join words. ``folder`` must be open to every executor: a
-    mounted path, or a URI that Arrow reads.
+    another; other columns are not written. ``words_apart`` is faster, for
+    tokenizers that WordEncoder suits. ``folder`` must be open to every
+    executor: a mounted path, or a URI that Arrow reads.
     """
     from tokenizers import Tokenizer
 
@@ -159,24 +202,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
     kind, end = np.dtype(f"<u{width}"), np.array([end_id], f"<u{width}").tobytes()
     schema = T.StructType([T.StructField("key", docs.schema[id_col].dataType), T.StructField("ids", T.BinaryType())])
 
-    def encoded(texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, kind).tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        known: dict[str, bytes] = {}
+        words = WordEncoder(tokenizer, kind)
         for batch in chunks(batches, chunk_bytes=1 << 22):
-            texts = [text or "" for text in batch.column("text").to_pylist()]
+            texts = batch.column("text").fill_null("")
             if words_apart:
-                texts = [text.replace("\n", " ").split(" ") for text in texts]
-                if len(known) > KEPT_WORDS:
-                    known = {}
-                new = list(set().union(*texts).difference(known))
-                known.update(zip(new, encoded(new)))
-                ids = [b"".join(map(known.__getitem__, words)) + end for words in texts]
+                ids = words.encode(texts)
             else:
-                ids = [x + end for x in encoded(texts)]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(ids, pa.binary())], names=["key", "ids"])
+                ids = [np.array(x.ids, kind).tobytes() for x in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array([x + end for x in ids], pa.binary())], names=["key", "ids"])
 
     # A repeated id may hold many rows: they part by text, and copies by their place in the input.
     order = ["key", "text_key", "place"]

@@ -7,7 +7,8 @@ from tokenizers import Tokenizer
 
 from stationflow.llm.token_files import default_tokenizer, read_token_files, write_token_files
 
-TEXTS = [None, "", " ", "Two  words", "don't   STOP!!\nnow\x1cthen", "snow ☃ été Σας", "the nation " * 3000, "x" * 5000, "Two  words", '"']
+TEXTS = [None, "", " ", "Two  words", "don't   STOP!!\nnow\x1cthen", "snow ☃ été Σας", "the nation " * 3000, "x" * 5000, "Two  words", '"',
+         "a<|endoftext|>b", "it's ''s .'s '.s x'.y İstanbul e\u0301 =\u0338 a=\u0338 ….a… 12ab_c ǅ \u1112\u1161\u11ab ª"]
 
 
 @pytest.mark.parametrize("words_apart", [False, True])
