@@ -12,6 +12,7 @@ import heapq
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from stationflow.llm.pieces import BYTE_COST, SPACE, Forward, Pieces, load_piece
 from stationflow.llm.words import chunks
 
 BEST = 3
-KEPT_TOKENS = 200_000
+KEPT_TOKENS = 500_000
 """Segmentations a task keeps between batches; beyond it starts afresh."""
 
 
@@ -111,36 +112,40 @@ def encode(docs: DataFrame, pieces: Pieces, text_col: str = "text", n: int = BES
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places: dict[str, int] = {}
         search = lru_cache(20_000)(lambda token: segmentations(token, pieces, n))
-        packed, scores, gaps = [], [], []
+        known = tuple(map(array, "iqdd"))  # pieces one after another, where each pre-token's end, scores and gaps
         for batch in chunks(batches, chunk_bytes=1 << 21):
             texts = [pretokens(t) if t else [] for t in batch.column("text").to_pylist()]
             if len(places) > KEPT_TOKENS:
-                places, packed, scores, gaps = {}, [], [], []
+                places, known = {}, tuple(map(array, "iqdd"))
+            pieces_of, ends, scores, gaps = known
             ahead, last = Forward(pieces), ""
             for token in sorted(set().union(*texts).difference(places)):
                 word = SPACE + token
                 ahead.read(word, shared_start(word, last))
-                last, places[token] = word, len(packed)
-                packed.append(array("i", ahead.ids(word)).tobytes())
+                last, places[token] = word, len(ends)
+                pieces_of.extend(ahead.ids(word))
+                ends.append(len(pieces_of))
                 scores.append(ahead.best[len(word)])
                 gaps.append(ahead.best[len(word)] - ahead.second[len(word)])
-            all_scores, all_gaps = np.array(scores), np.array(gaps)
-            ids, totals, others = [], [], []
-            for words in texts:
-                at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
-                ids.append(b"".join(map(packed.__getitem__, at.tolist())))
-                total = float(all_scores[at].sum())
-                totals.append(total)
-                gap = all_gaps[at]
+            # All texts of the batch at once: the place of each pre-token, then its pieces, scores and gaps.
+            sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+            at = np.fromiter(map(places.__getitem__, chain.from_iterable(texts)), np.int64, sizes.sum())
+            bounds = np.append(0, np.array(ends))
+            spans = np.diff(bounds)[at]
+            pieces_before = np.concatenate([[0], np.cumsum(spans)])
+            ids = np.array(pieces_of)[np.arange(pieces_before[-1]) + np.repeat(bounds[at] - pieces_before[:-1], spans)]
+            texts_before = np.concatenate([[0], np.cumsum(sizes)])
+            totals = np.bincount(np.repeat(np.arange(len(texts)), sizes), np.array(scores)[at], len(texts))
+            others, all_gaps = [], np.array(gaps)[at]
+            for words, low, high, total in zip(texts, texts_before[:-1], texts_before[1:], totals.tolist()):
+                gap = all_gaps[low:high]
                 near = np.argpartition(gap, n - 2)[:n - 1] if len(gap) > n - 1 > 0 else np.arange(len(gap) if n > 1 else 0)
                 few = [search(words[i]) for i in near]
                 best = best_of_text(few, gap[near], n)[1:] if len(few) else []
                 others.append([{"score": total - below, "changes": [
                     {"position": int(near[i]), "ids": few[i][choice][1]} for i, choice in changed.items()]}
                     for below, changed in best])
-            sizes = np.array([len(x) // 4 for x in ids])
-            offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
+            offsets, values = pieces_before[texts_before].astype(np.int32), pa.array(ids)
             null = np.asarray(batch.column("text").is_null())
             ids = pa.ListArray.from_arrays(pa.array(offsets, mask=np.append(null, False)), values)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids, pa.array(totals, pa.float64()), pa.array(others, other)],
