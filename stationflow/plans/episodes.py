@@ -54,7 +54,8 @@ def red_alert_episodes_of(readings: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def red_alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long each location was under red alert each time, and how cold or warm it was."""
-    return red_alert_episodes_of(load_readings(spark, tables_dir), load_alerts(spark, tables_dir))
+    return red_alert_episodes_of(load_readings(spark, tables_dir, deduplicate=False),
+                                 load_alerts(spark, tables_dir, deduplicate=False))
 
 
 RED_ALERT_EPISODES_SQL = PARSED_INPUTS_SQL + """

@@ -85,24 +85,34 @@ def read_dump(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_topic_dump(spark, table_path(tables_dir, name))
 
 
-def load_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_readings(spark: SparkSession, tables_dir: str, deduplicate: bool = True) -> DataFrame:
     """Valid readings of the tables folder's readings dump, each record once."""
-    return parse_readings(read_dump(spark, tables_dir, "reading_msgs"))
+    return parse_readings(read_dump(spark, tables_dir, "reading_msgs"), deduplicate)
 
 
-def load_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_alerts(spark: SparkSession, tables_dir: str, deduplicate: bool = True) -> DataFrame:
     """Valid alerts of the tables folder's alerts dump, each record once."""
-    return parse_alerts(read_dump(spark, tables_dir, "alert_msgs"))
+    return parse_alerts(read_dump(spark, tables_dir, "alert_msgs"), deduplicate)
 
 
-def station_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def station_readings(spark: SparkSession, tables_dir: str, deduplicate: bool = True) -> DataFrame:
     """Valid readings whose station is known (non-null)."""
-    return load_readings(spark, tables_dir).where(F.col("station").isNotNull())
+    return load_readings(spark, tables_dir, deduplicate).where(F.col("station").isNotNull())
 
 
-def station_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def station_alerts(spark: SparkSession, tables_dir: str, deduplicate: bool = True) -> DataFrame:
     """Valid alerts whose station is known (non-null)."""
-    return load_alerts(spark, tables_dir).where(F.col("station").isNotNull())
+    return load_alerts(spark, tables_dir, deduplicate).where(F.col("station").isNotNull())
+
+
+def quarantined_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of the tables folder that do not parse, with the reason."""
+    return reading_rejects(read_dump(spark, tables_dir, "reading_msgs"))
+
+
+def quarantined_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts of the tables folder that do not parse, with the reason."""
+    return alert_rejects(read_dump(spark, tables_dir, "alert_msgs"))
 
 
 def readings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +126,7 @@ def readings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reading_rejects_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the readings quarantine: unparseable records with their reason."""
-    return stored(reading_rejects(read_dump(spark, tables_dir, "reading_msgs")), "quarantine-readings")
+    return stored(quarantined_readings(spark, tables_dir), "quarantine-readings")
 
 
 def alerts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +137,7 @@ def alerts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_rejects_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the alerts quarantine: unparseable records with their reason."""
-    return stored(alert_rejects(read_dump(spark, tables_dir, "alert_msgs")), "quarantine-alerts")
+    return stored(quarantined_alerts(spark, tables_dir), "quarantine-alerts")
 
 
 # Reference SQL (DuckDB) for the parsed inputs, shared by the per-query SQL of

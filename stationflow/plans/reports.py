@@ -120,10 +120,10 @@ def alerts_without_prior_reading_of(readings: DataFrame, alerts: DataFrame) -> D
     readings = readings.where(F.col("station").isNotNull())
     at_alerts = running_aggregates_at_events(readings, alerts.where(F.col("station").isNotNull()))
     dropped = at_alerts.where(F.col("n_readings") == 0)
-    reporting = readings.groupBy("station").agg(_n().alias("_n"))
+    reporting = readings.select("station", F.lit(True).alias("reports")).distinct()
     return (dropped.join(reporting, "station", "left")
             .select("partition", "offset", "station", "ts", "alert_type",
-                    F.col("_n").isNotNull().alias("has_later_reading")))
+                    F.col("reports").isNotNull().alias("has_later_reading")))
 
 
 def duplicate_delivery_report_of(*envelopes: DataFrame) -> DataFrame:
@@ -265,7 +265,8 @@ def hourly_alert_counts_by_type(spark: SparkSession, tables_dir: str) -> DataFra
 
 def alerts_without_prior_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts the as-of join drops, and whether their station reports later."""
-    return alerts_without_prior_reading_of(station_readings(spark, tables_dir), station_alerts(spark, tables_dir))
+    return alerts_without_prior_reading_of(
+        station_readings(spark, tables_dir, deduplicate=False), station_alerts(spark, tables_dir, deduplicate=False))
 
 
 def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,23 +283,23 @@ def unknown_reading_locations(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def drop_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reading of a known station with its window and late flag."""
-    return drop_late_readings_of(station_readings(spark, tables_dir)).select(
+    return drop_late_readings_of(station_readings(spark, tables_dir, deduplicate=False)).select(
         "partition", "offset", "station", "ts", "window_start", "late")
 
 
 def late_reading_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late-reading counts and delays per topic partition and hour."""
-    return late_reading_counts_of(drop_late_readings_of(station_readings(spark, tables_dir)))
+    return late_reading_counts_of(drop_late_readings_of(station_readings(spark, tables_dir, deduplicate=False)))
 
 
 def hourly_station_max_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly maximum per station over on-time readings."""
-    return hourly_station_max_on_time_of(drop_late_readings_of(station_readings(spark, tables_dir)))
+    return hourly_station_max_on_time_of(drop_late_readings_of(station_readings(spark, tables_dir, deduplicate=False)))
 
 
 def running_station_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The changelog of every station's aggregates, one row per reading."""
-    return running_station_stats_of(station_readings(spark, tables_dir))
+    return running_station_stats_of(station_readings(spark, tables_dir, deduplicate=False))
 
 
 def first_reading_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -165,28 +165,30 @@ def avg_temp_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     return avg_temp_by_station(station_readings(spark, tables_dir))
 
 
+def joined_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert-time join of the tables folder; it leaves out repeated records itself."""
+    return alerts_with_running_stats_of(station_readings(spark, tables_dir, deduplicate=False),
+                                        station_alerts(spark, tables_dir, deduplicate=False))
+
+
 def alerts_with_running_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each alert with its station's running statistics at the alert's time."""
-    return alerts_with_running_stats_of(station_readings(spark, tables_dir),
-                                        station_alerts(spark, tables_dir)).drop("sum_c")
+    return joined_alerts(spark, tables_dir).drop("sum_c")
 
 
 def min_temp_at_first_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's running minimum at its first joined alert."""
-    return min_temp_at_first_alert_of(
-        alerts_with_running_stats_of(station_readings(spark, tables_dir), station_alerts(spark, tables_dir)))
+    return min_temp_at_first_alert_of(joined_alerts(spark, tables_dir))
 
 
 def max_temp_at_first_hourly_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's running maximum at its first joined alert of every hour."""
-    return max_temp_at_first_hourly_alert_of(
-        alerts_with_running_stats_of(station_readings(spark, tables_dir), station_alerts(spark, tables_dir)))
+    return max_temp_at_first_hourly_alert_of(joined_alerts(spark, tables_dir))
 
 
 def avg_temp_at_last_hourly_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's single-precision running mean at its last joined alert of every hour."""
-    return avg_temp_at_last_hourly_alert_of(
-        alerts_with_running_stats_of(station_readings(spark, tables_dir), station_alerts(spark, tables_dir)))
+    return avg_temp_at_last_hourly_alert_of(joined_alerts(spark, tables_dir))
 
 
 def latest_temp_and_alert(spark: SparkSession, tables_dir: str) -> DataFrame:

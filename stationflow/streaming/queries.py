@@ -233,7 +233,7 @@ def alerts_with_running_stats(readings: DataFrame, alerts: DataFrame, readings_t
                       .groupBy("station").agg(
                           F.sum("n_readings").alias("p_n"), F.min("min_c").alias("p_min"),
                           F.max("max_c").alias("p_max"), F.sum("sum_c").alias("p_sum")))
-            at_alerts = running_aggregates_at_events(tail_r, tail_a).join(prefix, "station", "left")
+            at_alerts = running_aggregates_at_events(tail_r, tail_a, write=False).join(prefix, "station", "left")
             n = F.col("n_readings") + F.coalesce(F.col("p_n"), F.lit(0))
             total = F.coalesce(F.col("sum_c"), F.lit(0)) + F.coalesce(F.col("p_sum"), F.lit(0))
             joined = at_alerts.select(
@@ -340,7 +340,7 @@ def hourly_max_on_time(readings: DataFrame, table: UpsertTable, stream_times: Up
         batch = batch.where(F.col("station").isNotNull()).persist()
         try:
             times = batch.groupBy("partition").agg(F.max("ts").alias("stream_time"))
-            on_time = mark_late(batch).where(~F.col("late"))
+            on_time = mark_late(batch, write=False).where(~F.col("late"))
             earlier = stream_times.current(before=batch_id)
             if earlier is not None:
                 known = earlier.withColumnRenamed("stream_time", "earlier_time")

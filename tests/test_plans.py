@@ -4,10 +4,13 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from stationflow.operators.running import running_in_segments, segmented_running, time_segment
 from stationflow.plans import described, parsing, publishing, reports, snapshots, stations
 
 BATCH_QUERIES = [
-    parsing.readings_query, parsing.reading_rejects_query, parsing.alerts_query,
+    parsing.load_readings, parsing.load_alerts, parsing.quarantined_readings, parsing.quarantined_alerts,
     stations.readings_per_station, stations.readings_per_location, stations.temp_range_per_station,
     stations.temp_range_per_location_scaled, stations.alerts_per_station, stations.alert_colors_per_station,
     stations.avg_temp_per_station, stations.alerts_with_running_stats, stations.min_temp_at_first_alert,
@@ -42,3 +45,14 @@ def test_narrow_query_prunes_the_scan(spark, data_dir, capsys):
     plan = _plan(stations.readings_per_station(spark, os.path.join(data_dir, "sf0.001")), capsys)
     read_schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert read_schemas and all("timestamp" not in line for line in read_schemas)
+
+
+def test_running_aggregate_reads_its_input_once(spark, data_dir, capsys):
+    readings = parsing.station_readings(spark, os.path.join(data_dir, "sf0.001"), deduplicate=False)
+    what = dict(keys=["station"], segment=time_segment(F.col("ts"), 3600), order=["ts", "partition", "offset"],
+                aggregates={"n": ("count", F.col("temp_c")), "low": ("min", F.col("temp_c"))})
+    step = _plan(running_in_segments(readings, **what), capsys)
+    assert step.count("reading_msgs.parquet") == 1
+    exchanges = [line for line in step.split("(1) Scan")[0].splitlines() if "Exchange" in line]
+    assert len(exchanges) == 1  # one shuffle also leaves out repeated records
+    assert "reading_msgs" not in _plan(segmented_running(readings, **what), capsys)
