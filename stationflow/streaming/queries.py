@@ -183,6 +183,11 @@ def _combine_stats(a: DataFrame, b: DataFrame, keys) -> DataFrame:
         F.max("max_c").alias("max_c"), F.sum("sum_c").alias("sum_c"))
 
 
+def station_hours(table: UpsertTable) -> UpsertTable:
+    """The table of hourly station stats that belongs to an as-of table."""
+    return UpsertTable(table.spark, f"{table.path}-hours", ["station", "hour"], bucket_by="station")
+
+
 def alerts_with_running_stats(readings: DataFrame, alerts: DataFrame, readings_table: str, alerts_table: str,
                               table: UpsertTable, checkpoint: str, hours: UpsertTable | None = None,
                               trigger: dict | None = None, after=None) -> StreamingQuery:
@@ -200,7 +205,7 @@ def alerts_with_running_stats(readings: DataFrame, alerts: DataFrame, readings_t
     with the stations the micro-batch touched.
     """
     if hours is None:
-        hours = UpsertTable(table.spark, f"{table.path}-hours", ["station", "hour"])
+        hours = station_hours(table)
     touched = tagged_union(readings, alerts).where(F.col("station").isNotNull())
 
     def rejoin(batch: DataFrame, batch_id: int) -> None:
@@ -211,7 +216,7 @@ def alerts_with_running_stats(readings: DataFrame, alerts: DataFrame, readings_t
                          F.max("temp_c").alias("max_c"), F.sum(F.col("temp_c").cast("bigint")).alias("sum_c")]
             fresh_hours = (batch.where(F.col("kind") == READING)
                            .withColumn("hour", hour_start(F.col("ts"))).groupBy("station", "hour").agg(*stat_cols))
-            known = hours.current(before=batch_id)
+            known = hours.rows_of(fresh_hours, before=batch_id)
             if known is not None:
                 fresh_hours = _combine_stats(
                     fresh_hours, known.join(fresh_hours.select("station", "hour"), ["station", "hour"], "left_semi"),
@@ -229,7 +234,7 @@ def alerts_with_running_stats(readings: DataFrame, alerts: DataFrame, readings_t
                       .where(F.col("ts") >= F.col("cut")).drop("cut"))
             tail_a = (all_alerts.where(F.col("ts") >= F.lit(lowest)).join(cuts, "station")
                       .where(F.col("ts") >= F.col("cut")).drop("cut"))
-            prefix = (hours.current().join(cuts, "station").where(F.col("hour") < F.col("cut"))
+            prefix = (hours.rows_of(cuts).join(cuts, "station").where(F.col("hour") < F.col("cut"))
                       .groupBy("station").agg(
                           F.sum("n_readings").alias("p_n"), F.min("min_c").alias("p_min"),
                           F.max("max_c").alias("p_max"), F.sum("sum_c").alias("p_sum")))
@@ -255,13 +260,16 @@ def red_zone_minimum(readings: DataFrame, alerts: DataFrame, pairs: UpsertTable,
                      table: UpsertTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Minimum per station over readings in red zones, with retraction.
 
-    Keeps two tables: the minimum per (station, location) and each location's
-    latest alert. A micro-batch lowers pair minima and moves zone status
-    forward in event order; the result is then re-derived from the two tables
-    (one row per station and location at most, far smaller than the readings)
-    and only its differences are written: changed rows upserted, stations
-    without a red-zone reading any more deleted.
+    Keeps three tables: the minimum per (station, location), each location's
+    latest alert, and an index from a location to its stations. A micro-batch
+    lowers pair minima and moves zone status forward in event order. Only the
+    stations it has readings of, and those that the index names for locations
+    whose status changed, are derived anew: changed rows are upserted, and
+    stations without a red-zone reading any more deleted. With ``pairs`` and
+    ``table`` bucketed by station, only these stations' buckets are read.
     """
+    places = UpsertTable(pairs.spark, f"{pairs.path}-places", ["location", "station"], bucket_by="location")
+    rows_of = lambda kept, keys, before=None: kept.rows_of(keys, before) if kept.bucket_by else kept.current(before)
     both = tagged_union(readings, alerts)
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -269,13 +277,14 @@ def red_zone_minimum(readings: DataFrame, alerts: DataFrame, pairs: UpsertTable,
         try:
             new_pairs = (batch.where((F.col("kind") == READING) & F.col("station").isNotNull())
                          .groupBy("station", "location").agg(F.min("temp_c").alias("min_c")))
-            old_pairs = pairs.current(before=batch_id)
+            old_pairs = rows_of(pairs, new_pairs, batch_id)
             if old_pairs is not None:
                 merged = (new_pairs.join(old_pairs.withColumnRenamed("min_c", "old"), ["station", "location"], "left")
                           .select("station", "location", F.least("min_c", "old").alias("min_c")))
             else:
                 merged = new_pairs
             pairs.apply(merged, batch_id)
+            places.apply(new_pairs.select("location", "station"), batch_id)
 
             new_zones = (batch.where(F.col("kind") == ALERT).groupBy("location").agg(
                 F.max_by(F.struct("alert_type", "ts", "partition", "offset"), event_order()).alias("z"))
@@ -288,16 +297,23 @@ def red_zone_minimum(readings: DataFrame, alerts: DataFrame, pairs: UpsertTable,
                 ).select("location", "z.*")
             zones.apply(new_zones, batch_id)
 
-            red = zones.current().where(is_red(F.col("alert_type"))).select("location")
-            mins = (pairs.current().join(red, "location", "left_semi")
+            is_now = zones.current().where(is_red(F.col("alert_type"))).select("location")
+            changed_zones = is_now
+            if old_zones is not None:
+                was = old_zones.where(is_red(F.col("alert_type"))).select("location")
+                changed_zones = is_now.join(was, "location", "left_anti").union(was.join(is_now, "location", "left_anti"))
+            touched = (new_pairs.select("station").union(places.rows_of(changed_zones).select("station"))
+                       .distinct().persist())
+            mins = (rows_of(pairs, touched).join(touched, "station", "left_semi").join(is_now, "location", "left_semi")
                     .groupBy("station").agg(F.min("min_c").alias("min_c"))).persist()
-            before = table.current(before=batch_id)
+            before = rows_of(table, touched, batch_id)
             if before is None:
                 table.apply(mins, batch_id)
             else:
                 changed = mins.join(before, ["station", "min_c"], "left_anti")
-                gone = before.select("station").join(mins, "station", "left_anti")
+                gone = before.join(touched, "station", "left_semi").select("station").join(mins, "station", "left_anti")
                 table.apply(changed, batch_id, deletes=gone)
+            touched.unpersist()
             mins.unpersist()
         finally:
             batch.unpersist()

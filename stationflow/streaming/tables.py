@@ -23,6 +23,9 @@ from pyspark.sql.utils import AnalysisException
 
 _BATCH = "_batch"
 _DELETED = "_deleted"
+_BUCKET = "_bucket"
+WRITERS = 4
+"""Tasks that may share a bucket of one batch, so that a busy key does not fill one task."""
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -42,6 +45,8 @@ class UpsertTable:
     path: str
     keys: Sequence[str]
     compact_every: int = 50
+    bucket_by: str | None = None
+    buckets: int = 32
 
     @property
     def _log(self) -> str:
@@ -51,50 +56,75 @@ class UpsertTable:
     def _snapshots(self) -> str:
         return f"{self.path}/snapshots"
 
+    @property
+    def _columns(self) -> str:
+        return f"{self.path}/columns"
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self.bucket_by is None:
+            rows.write.mode("overwrite").parquet(path)
+        else:
+            rows.limit(0).write.mode("ignore").parquet(self._columns)  # a batch without rows leaves no files
+            rows = rows.withColumn(_BUCKET, self._bucket())
+            shared = rows.repartition(F.col(_BUCKET), F.pmod(F.xxhash64(*self.keys), F.lit(WRITERS)))
+            shared.write.mode("overwrite").partitionBy(_BUCKET).parquet(path)
+
+    def _bucket(self):
+        return F.pmod(F.hash(self.bucket_by), F.lit(self.buckets))
+
     def apply(self, changes: DataFrame, batch_id: int, deletes: DataFrame | None = None) -> None:
         """Record this batch's upserted rows and deleted keys (idempotent per batch id).
 
+        ``deletes`` also needs the column that rows are bucketed by.
+
         Every ``compact_every`` batches the current table is also written as a
         snapshot, so later reads combine one snapshot with the few batches
         after it instead of the whole log.
         """
         rows = changes.withColumn(_DELETED, F.lit(False))
         if deletes is not None:
-            gone = deletes.select(*self.keys)
-            for name, dtype in ((f.name, f.dataType) for f in changes.schema.fields if f.name not in self.keys):
+            known = list(dict.fromkeys([*self.keys, *([self.bucket_by] if self.bucket_by else [])]))
+            gone = deletes.select(*known)
+            for name, dtype in ((f.name, f.dataType) for f in changes.schema.fields if f.name not in known):
                 gone = gone.withColumn(name, F.lit(None).cast(dtype))
             rows = rows.unionByName(gone.withColumn(_DELETED, F.lit(True)))
-        rows.write.mode("overwrite").parquet(f"{self._log}/{_BATCH}={batch_id}")
+        self._write(rows, f"{self._log}/{_BATCH}={batch_id}")
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self._snapshot(batch_id)
 
-    def _batches(self, folder: str) -> list[int]:
-        """Ids of the completely written batches in a folder, from its listing alone."""
+    def _batches(self, folder: str, after: int = -1, before: int | None = None) -> list[int]:
+        """Ids of the completely written batches in a folder between two ids; others are not looked into."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
         fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         if not fs.exists(path):
             return []
-        names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
-        done = [n for n in names if fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}/_SUCCESS"))]
-        return sorted(int(n.split("=")[1]) for n in done)
+        ids = (int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(path) if s.isDirectory())
+        wanted = sorted(i for i in ids if i > after and (before is None or i < before))
+        files = lambda i: [(s.isDirectory(), s.getPath().getName()) for s in fs.listStatus(
+            self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{_BATCH}={i}"))]
+        return [i for i in wanted if (False, "_SUCCESS") in (found := files(i)) and (self.bucket_by is None or any(d for d, _ in found))]
 
     def _snapshot(self, batch_id: int) -> None:
         current = self.current()
         if current is not None:
-            current.withColumn(_DELETED, F.lit(False)).write.mode("overwrite") \
-                .parquet(f"{self._snapshots}/{_BATCH}={batch_id}")
+            self._write(current.withColumn(_DELETED, F.lit(False)), f"{self._snapshots}/{_BATCH}={batch_id}")
+
+    def rows_of(self, touched: DataFrame, before: int | None = None) -> DataFrame | None:
+        """The current rows whose ``bucket_by`` value occurs in ``touched``, read from their buckets alone."""
+        numbers = [row[0] for row in touched.select(self._bucket()).distinct().collect()]  # at most ``buckets``
+        found = self.current(before, numbers)
+        return None if found is None else found.join(touched.select(self.bucket_by).distinct(), self.bucket_by, "left_semi")
 
-    def current(self, before: int | None = None) -> DataFrame | None:
+    def current(self, before: int | None = None, buckets: Sequence[int] | None = None) -> DataFrame | None:
         """The table now: last row per key by batch, deleted keys left out.
 
         With ``before``, as it was before that batch. A batch that also writes
         this table must read it so: when it runs again after a failure, its
         own first attempt then does not count. Only the last snapshot and the
-        batches after it are read.
+        batches after it are read, and with ``buckets`` only their files.
         """
-        earlier = lambda folder: [b for b in self._batches(folder) if before is None or b < before]
-        since = max(earlier(self._snapshots), default=None)
-        batches = [b for b in earlier(self._log) if since is None or b > since]
+        since = max(self._batches(self._snapshots, before=before), default=None)
+        batches = self._batches(self._log, -1 if since is None else since, before)
         log = None
         if batches:
             log = self.spark.read.option("basePath", self._log).parquet(*(f"{self._log}/{_BATCH}={b}" for b in batches))
@@ -102,7 +132,10 @@ class UpsertTable:
             snap = self.spark.read.parquet(f"{self._snapshots}/{_BATCH}={since}").withColumn(_BATCH, F.lit(since))
             log = snap if log is None else snap.unionByName(log, allowMissingColumns=True)
         if log is None:
-            return None
+            empty = None if self.bucket_by is None else read_if_exists(self.spark, self._columns)
+            return None if empty is None else empty.drop(_DELETED)
+        if self.bucket_by is not None:
+            log = (log if buckets is None else log.where(F.col(_BUCKET).isin(list(buckets)))).drop(_BUCKET)
         values = [c for c in log.columns if c not in list(self.keys) + [_BATCH]]
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(_BATCH)).alias("_row"))
         return latest.select(*self.keys, "_row.*").where(~F.col(_DELETED)).drop(_DELETED)

@@ -34,7 +34,8 @@ def _deliver(spark, folder, stream, offsets):
 @pytest.fixture(scope="module")
 def streamed(spark, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("streams"))
-    tables = {name: UpsertTable(spark, f"{root}/tables/{name}", keys) for name, keys in {
+    by_station = {"asof", "pairs", "zone_min"}
+    tables = {name: UpsertTable(spark, f"{root}/tables/{name}", keys, bucket_by="station" if name in by_station else None) for name, keys in {
         "stats": ["station"], "latest": ["station"], "red_min": ["station"], "asof": ["partition", "offset"],
         "pairs": ["station", "location"], "zones": ["location"], "zone_min": ["station"],
         "trend": ["station"], "on_time": ["station", "window_start"], "times": ["partition"]}.items()}
@@ -104,6 +105,42 @@ def test_stream_fold_follows_arrival_then_event_order(spark, streamed):
     assert got == expected
 
 
+def test_a_batch_reads_only_the_buckets_of_its_stations(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["station"], compact_every=2, bucket_by="station")
+    for batch in range(4):
+        table.apply(spark.createDataFrame([(f"WS{i}", batch) for i in range(100) if i % (batch + 1) == 0], "station string, n int"), batch)
+    table.apply(table.current().limit(0), 4, deletes=spark.createDataFrame([("WS6",)], "station string"))
+    one = spark.createDataFrame([("WS12",)], "station string")
+    assert [tuple(r) for r in table.rows_of(one).collect()] == [("WS12", 3)]
+    plan = table.rows_of(one)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_bucket" in plan or "PartitionFilters: [(_bucket" in plan
+    assert {r.station: r.n for r in table.current().collect()} == {
+        f"WS{i}": max(b for b in range(4) if i % (b + 1) == 0) for i in range(100) if i != 6}
+    assert table.rows_of(one.limit(0)).count() == 0
+
+
+def test_only_touched_zones_and_stations_are_derived_anew(spark, tmp_path):
+    root = str(tmp_path)
+    at_ = lambda minute: at(f"10:{minute:02d}")
+    polls = [([("WS1", "Faro", 5), ("WS2", "Beja", 7), ("WS3", "Faro", 9)], [("Faro", "hurricane")]),
+             ([("WS2", "Beja", 3)], [("Beja", "drought")]), ([], [("Faro", "clear")]), ([("WS4", "Beja", 1)], [])]
+    tables = [UpsertTable(spark, f"{root}/{name}", keys, bucket_by=bucket) for name, keys, bucket in
+              (("pairs", ["station", "location"], "station"), ("zones", ["location"], None), ("result", ["station"], "station"))]
+    results, written = [], []
+    for i, (readings, alerts) in enumerate(polls):
+        r_schema, a_schema = ingest.landing_schema("readings"), ingest.landing_schema("alerts")
+        r = [{"station": s, "location": l, "temp_c": c, "ts": at_(i), "partition": 0, "offset": 10 * i + n} for n, (s, l, c) in enumerate(readings)]
+        a = [{"station": "WS9", "location": l, "alert_type": t, "ts": at_(i), "partition": 0, "offset": 10 * i + n} for n, (l, t) in enumerate(alerts)]
+        spark.createDataFrame([tuple(x.get(c) for c in r_schema.names) for x in r], r_schema).write.mode("append").parquet(f"{root}/r")
+        spark.createDataFrame([tuple(x.get(c) for c in a_schema.names) for x in a], a_schema).write.mode("append").parquet(f"{root}/a")
+        queries.red_zone_minimum(ingest.landing_stream(spark, f"{root}/r", "readings"), ingest.landing_stream(spark, f"{root}/a", "alerts"),
+                                 *tables, f"{root}/ckpt").awaitTermination()
+        results.append({row.station: row.min_c for row in tables[2].current().collect()})
+        written.append({row.station for row in spark.read.parquet(f"{root}/result/log/_batch={i}").collect()})
+    assert results == [{"WS1": 5, "WS3": 9}, {"WS1": 5, "WS3": 9, "WS2": 3}, {"WS2": 3}, {"WS2": 3, "WS4": 1}]
+    assert written == [{"WS1", "WS3"}, {"WS2"}, {"WS1", "WS3"}, {"WS4"}]
+
+
 def _without_last_commit(checkpoint):
     """A copy of a checkpoint as a crash leaves it: the last micro-batch ran, but was not committed."""
     last = max(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
@@ -117,7 +154,7 @@ def test_a_repeated_micro_batch_changes_nothing(spark, streamed):
     root, tables, batch_r, batch_a = streamed
     r = ingest.landing_stream(spark, f"{root}/landing/readings", "readings")
     a = ingest.landing_stream(spark, f"{root}/landing/alerts", "alerts")
-    hours = UpsertTable(spark, f"{tables['asof'].path}-hours", ["station", "hour"])
+    hours = queries.station_hours(tables["asof"])
     known = to_set(hours.current())
     queries.alerts_with_running_stats(r, a, f"{root}/landing/readings", f"{root}/landing/alerts", tables["asof"],
                                       _without_last_commit(f"{root}/ckpt/asof")).awaitTermination()
