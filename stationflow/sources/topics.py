@@ -7,6 +7,9 @@ distinct records. Every reader here takes an explicit schema, never inferring.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +48,33 @@ def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
+def _text_records(raw: DataFrame) -> DataFrame:
+    """Broker records with key and value as strings."""
+    return raw.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+                      "topic", "partition", "offset", "timestamp")
+
+
+def broker_range(servers: str, topics: Sequence[str], start: dict[str, dict[int, int]] | None = None,
+                 end: dict[str, dict[int, int]] | None = None, tasks: int | None = None) -> dict[str, str]:
+    """Options of a batch scan of topics on a broker; ranges name every partition of their topics.
+
+    ``start`` and ``end`` give {topic: {partition: offset}}, the end not
+    included; without them whole topics are read. With ``tasks`` large
+    partitions are split into offset ranges, so that a busy one fills no
+    single task.
+    """
+    offsets = lambda bounds, otherwise: otherwise if bounds is None else json.dumps(
+        {topic: {str(p): o for p, o in sorted(partitions.items())} for topic, partitions in sorted(bounds.items())})
+    options = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics),
+               "startingOffsets": offsets(start, "earliest"), "endingOffsets": offsets(end, "latest")}
+    return options | ({"minPartitions": str(tasks)} if tasks else {})
+
+
+def read_topics(spark: SparkSession, servers: str, topics: Sequence[str], **bounds) -> DataFrame:
+    """Records that topics on a broker hold now, as ``read_topic_dump`` gives those of a dump (see ``broker_range``)."""
+    return _text_records(spark.read.format("kafka").options(**broker_range(servers, topics, **bounds)).load())
+
+
 def read_topic_stream(spark: SparkSession, path: str, fmt: str = "parquet",
                       max_files_per_trigger: int | None = None, **options) -> DataFrame:
     """The same envelope as a stream.
@@ -54,12 +84,7 @@ def read_topic_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     binary key and value to strings; any file format reads a folder of dumps.
     """
     if fmt == "kafka":
-        raw = spark.readStream.format("kafka").options(**options).load()
-        return raw.select(
-            F.col("key").cast("string").alias("key"),
-            F.col("value").cast("string").alias("value"),
-            "topic", "partition", "offset", "timestamp",
-        )
+        return _text_records(spark.readStream.format("kafka").options(**options).load())
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).format(fmt).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -74,6 +99,7 @@ def distinct_records(envelope: DataFrame) -> DataFrame:
 def replay_topics(*envelopes: DataFrame) -> DataFrame:
     """Whole topics from their first offset, each record once, byte for byte.
 
+    ``envelopes`` are dumps (``read_topic_dump``) or broker topics (``read_topics``).
     The batch form of a console consumer started from the beginning: nothing is
     parsed or filtered, so null keys, null values and junk payloads are kept.
     """

@@ -2,7 +2,7 @@
 
 import pytest
 
-from stationflow.plans import described, reports, stations
+from stationflow.plans import described, publishing, reports, stations
 from stationflow.plans.parsing import parse_alerts, parse_readings
 from tests.golden import envelopes, hour, to_set
 
@@ -88,3 +88,31 @@ def test_running_changelog_ends_at_totals(inputs):
     last = {x.station: x for x in rows if x.offset in (11, 12, 9)}
     assert (last["WS1"].n_readings, last["WS1"].min_c, last["WS1"].max_c, last["WS1"].sum_c) == (4, -40, 33, -17)
     assert last["WS2"].avg_c == -2.5
+
+
+def test_wire_values_of_all_results(inputs):
+    records = publishing.result_topic_records_of(*inputs).collect()
+    sent = {(r.query_id, r.topic.removeprefix("result-topic1"), r.key, r.window_start and r.window_start.hour): bytes(r.value) for r in records}
+    assert len(sent) == len(records)
+    whole = lambda n, size: n.to_bytes(size, "big", signed=True)
+    assert sent == {
+        **{(1, "", k, None): whole(n, 8) for k, n in {"WS1": 4, "WS2": 2, "WS4": 1}.items()},
+        **{(2, "", k, None): whole(n, 8) for k, n in {"Coimbra": 3, "Guarda": 2, "Miranda": 1, "Viseu": 1}.items()},
+        **{(3, "-3", k, None): v for k, v in {"WS1": b"Min -40/Max 33", "WS2": b"Min -5/Max 0", "WS4": b"Min 39/Max 39"}.items()},
+        **{(4, "-4", k, None): v for k, v in {
+            "Coimbra": b"Min -44.0 F / Max 94.69999999999999 F", "Guarda": b"Min 22.5 F / Max 32.0 F",
+            "Miranda": b"Min 106.1 F / Max 106.1 F", "Viseu": b"Min -6.0 F / Max -6.0 F"}.items()},
+        **{(5, "", k, None): whole(n, 8) for k, n in {"WS1": 4, "WS2": 1, "WS3": 1}.items()},
+        **{(6, "-6", k, None): v for k, v in {
+            "WS1": b"Green: 1 / Red 3", "WS2": b"Green: 1 / Red 0", "WS3": b"Green: 0 / Red 1"}.items()},
+        **{(7, "", k, None): whole(n, 4) for k, n in {"WS1": 10, "WS2": -5}.items()},
+        (8, "-8", "WS1", 10): whole(10, 4), (8, "-8", "WS1", 11): whole(33, 4), (8, "-8", "WS2", 11): whole(0, 4),
+        (9, "", "WS1", None): b"(-40,thunderstorm)", (9, "", "WS2", None): b"(0,clear)",
+        **{(10, "-", k, None): v for k, v in {"WS1": b"-4.25", "WS2": b"-2.5", "WS4": b"39.0"}.items()},
+        (11, "-11", "WS1", 10): b"Average: 7.6666665", (11, "-11", "WS1", 11): b"Average: 7.6666665", (11, "-11", "WS2", 11): b"Average: -2.5",
+    }
+
+
+def test_readings_are_summarized_in_one_pass(inputs):
+    plan = publishing.summarized_readings(inputs[0])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") + plan.count("LocalRelation") == 1 and "Expand" in plan

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.records import int32_bytes, int64_bytes, map_values, time_window
 from stationflow.operators.lateness import mark_late
-from stationflow.sources.topics import trace_lines
+from stationflow.sources.topics import broker_range, trace_lines
 from stationflow.operators.running import segmented_running, time_segment
 from stationflow.plans.parsing import alert_rejects, parse_alerts, parse_readings, reading_rejects
 from stationflow.plans.reports import approx_distinct_stations_of, approx_temp_median_of
@@ -160,3 +160,11 @@ def test_grace_keeps_records_that_arrive_within_it(spark):
     late = {r.offset: r.late for r in mark_late(df, grace_seconds=20 * 60).collect()}
     # The 10:00 window closes at 11:20 with 20 minutes of grace: 10:20 arrives in time, 10:40 after 11:30 does not.
     assert late == {0: False, 1: False, 2: False, 3: False, 4: True}
+
+
+def test_broker_scans_name_their_offset_ranges():
+    assert broker_range("host:9092", ["a", "b"]) == {
+        "kafka.bootstrap.servers": "host:9092", "subscribe": "a,b", "startingOffsets": "earliest", "endingOffsets": "latest"}
+    ranged = broker_range("host:9092", ["a"], start={"a": {1: 5, 0: 7}}, end={"a": {0: 9, 1: 6}}, tasks=40)
+    assert ranged["startingOffsets"] == '{"a": {"0": 7, "1": 5}}' and ranged["endingOffsets"] == '{"a": {"0": 9, "1": 6}}'
+    assert ranged["minPartitions"] == "40"
