@@ -12,7 +12,7 @@ from stationflow.sources.topics import ENVELOPE_SCHEMA, read_topic_stream
 from stationflow.plans.trends import TREND_INIT, TREND_SCHEMA, trend_step
 from stationflow.streaming import ingest, queries
 from stationflow.streaming.job import publisher
-from stationflow.streaming.stateful import fold_by_key_stream
+from stationflow.streaming.stateful import fold_by_key_stream, fold_in_event_order
 from stationflow.streaming.tables import UpsertTable
 from tests.golden import TRACE, at, envelopes, to_set
 
@@ -199,3 +199,21 @@ def test_published_records_also_go_to_the_broker_writer(spark, tmp_path):
     written = spark.read.parquet(f"{tmp_path}/query_id=1/batch=0").select("topic", "key", "value").collect()
     assert sorted(sent) == sorted(written)
     assert {r.key: bytes(r.value) for r in sent} == {"WS1": (3).to_bytes(8), "WS2": (258).to_bytes(8)}
+
+
+def test_late_records_are_folded_in_event_order(spark, tmp_path):
+    root, schema = str(tmp_path), ingest.landing_schema("readings")
+    # (minute, temperature) made up for the test; 10:05 comes late, the last record only moves the watermark.
+    deliveries = [[(0, 5), (10, 9)], [(5, 20), (12, 1)], [(59, 3)]]
+    table, offset = UpsertTable(spark, f"{root}/trend", ["station"]), 0
+    for rows in deliveries:
+        records = []
+        for minute, temp in rows:
+            offset += 1
+            record = {"station": "WS1", "location": "Faro", "temp_c": temp, "ts": at(f"10:{minute:02d}"), "partition": 0, "offset": offset}
+            records.append(tuple(record.get(c) for c in schema.names))
+        spark.createDataFrame(records, schema).coalesce(1).write.mode("append").parquet(f"{root}/readings")
+        stream = fold_in_event_order(spark.readStream.schema(schema).parquet(f"{root}/readings"), "station", "ts", "20 minutes",
+                                     ["ts", "partition", "offset"], TREND_INIT, trend_step, TREND_SCHEMA)
+        queries.start_upserts(stream, table, f"{root}/ckpt").awaitTermination()
+    assert [tuple(r) for r in table.current().collect()] == [("WS1", 4, 5, 1, 1, 2)]  # 5, 20, 9, 1
