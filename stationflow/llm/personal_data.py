@@ -41,6 +41,7 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 """Kinds whose confirmed spans always count; others need a score of LEAST_SCORE."""
 LEAST_SCORE = 0.5
 CONTEXT_CHARS = 40
+BLOCK = 256
 
 
 def _digits(value: Column) -> Column:
@@ -68,22 +69,40 @@ def _confirmed(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _spans(kind: Kind, order: int) -> Column:
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _in_blocks(items: Column, at: Column, step, none: Column) -> Column:
+    """(at, done): a running position over ``items`` and what ``step(at, block)`` returns for each block of them.
+
+    A plain fold that appends to an array copies it for every item. Blocks keep
+    the copies short, so that time grows with the number of items.
+    """
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int")),
+                         lambda i: F.slice(items, i * BLOCK + 1, F.lit(BLOCK)))
+    start = F.struct(at.alias("at"), F.array(none).alias("done"))
+    return F.aggregate(blocks, start, lambda out, block: _let(step(out["at"], block), lambda found: F.struct(
+        found["at"].alias("at"), F.concat(out["done"], F.array(found["done"])).alias("done"))))
+
+
+def _spans(kind: Kind, order: int, text: Column) -> Column:
     """Confirmed spans of one kind: the parts between matches give their places."""
-    text, pattern = F.col("pii_text"), F.lit(kind.pattern)
-    between, found = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
-    none = F.expr("CAST(array() AS array<struct<value:string,start:bigint,before:string>>)")
-    start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
+    between, found = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    none = F.expr("CAST(array() AS array<struct<value:string,start:bigint,near:string>>)")
 
     def add(done: Column, part: Column) -> Column:
         at, value = done["at"] + F.length(part["between"]), part["found"]
-        span = F.struct(value.alias("value"), at.alias("start"),
-                        F.right(part["between"], F.lit(CONTEXT_CHARS)).alias("before"))
+        near = F.concat_ws("\n", F.right(part["between"], F.lit(CONTEXT_CHARS)), F.left(part["next"], F.lit(CONTEXT_CHARS)))
+        span = F.struct(value.alias("value"), at.alias("start"), near.alias("near"))
         return F.struct((at + F.coalesce(F.length(value), F.lit(0))).alias("at"),
-                        F.when(value.isNotNull(), F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+                        F.when(value.isNotNull(), F.concat(done["done"], F.array(span))).otherwise(done["done"]).alias("done"))
 
-    placed = F.aggregate(F.arrays_zip(between.alias("between"), found.alias("found")), start, add)["spans"]
-    near = lambda s: F.lower(s["before"]).rlike(kind.context)
+    parts = _let(between, lambda b: F.arrays_zip(b.alias("between"), found.alias("found"), F.slice(b, F.lit(2), F.size(b)).alias("next")))
+    placed = F.flatten(_let(parts, lambda p: _in_blocks(p, F.lit(0).cast("long"), lambda at, block: F.aggregate(
+        block, F.struct(at.alias("at"), none.alias("done")), add), none))["done"])
+    near = lambda s: F.lower(s["near"]).rlike(kind.context)
     scored = F.transform(F.filter(placed, lambda s: _confirmed(kind.name, s["value"])), lambda s: F.struct(
         s["start"].alias("start"), F.lit(order).alias("place"), F.lit(kind.name).alias("kind"),
         (s["start"] + F.length(s["value"])).alias("end"),
@@ -99,11 +118,9 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", into: str = "pii
     not overlap, those of different kinds may. Null and empty texts have no
     spans. A column of that name is replaced.
     """
-    found = docs.drop(into).withColumn("pii_text", F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")))
-    found = found.withColumns({f"pii_{k.name}": _spans(k, i) for i, k in enumerate(KINDS)})
+    text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     empty = F.expr("CAST(array() AS array<struct<start:bigint,place:int,kind:string,end:bigint,score:double>>)")
-    parts = [F.coalesce(F.col(f"pii_{k.name}"), empty) for k in KINDS]
-    return found.withColumn(into, F.array_sort(F.concat(*parts))).drop("pii_text", *[f"pii_{k.name}" for k in KINDS])
+    return docs.withColumn(into, F.array_sort(F.concat(*(F.coalesce(_spans(k, i, text), empty) for i, k in enumerate(KINDS)))))
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -111,17 +128,25 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Of overlapping spans the one that starts first is named; all of them go.
     """
-    text = F.col(f"`{text_col}`")
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("done"))
-    add = lambda out, s: F.struct(
-        F.greatest(out["at"], s["end"]).alias("at"),
-        F.when(s["start"] >= out["at"], F.concat(
-            out["done"], F.substring(text, (out["at"] + 1).cast("int"), (s["start"] - out["at"]).cast("int")),
-            F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise(out["done"]).alias("done"))
-    masked = F.aggregate("masked_spans", start, add, lambda out: F.concat(
-        out["done"], F.substring(text, (out["at"] + 1).cast("int"), F.length(text))))
-    found = find_personal_data(docs, text_col, into="masked_spans")
-    return found.withColumn(text_col, F.when(F.size("masked_spans") > 0, masked).otherwise(text)).drop("masked_spans")
+    text, spans = F.col(f"`{text_col}`"), "masked_spans"
+    while spans in docs.columns:
+        spans += "_"
+    cut = lambda whole, start, end: F.substring(whole, (start + 1).cast("int"), (end - start).cast("int"))
+    none = F.expr("CAST(array() AS array<string>)")
+
+    def mask(at: Column, block: Column) -> Column:
+        """Masked text from ``at`` to the block's last end; spans are cut from this short part, not from the whole text."""
+        last = F.greatest(at, F.array_max(F.transform(block, lambda s: s["end"])))
+        add = lambda part: lambda out, s: F.struct(
+            F.greatest(out["at"], s["end"]).alias("at"),
+            F.when(s["start"] >= out["at"], F.concat(out["done"], F.array(F.concat(
+                cut(part, out["at"] - at, s["start"] - at), F.lit("["), F.upper(s["kind"]), F.lit("]"))))).otherwise(out["done"]).alias("done"))
+        return _let(cut(text, at, last), lambda part: F.aggregate(block, F.struct(at.alias("at"), none.alias("done")), add(part)))
+
+    found = find_personal_data(docs, text_col, into=spans)
+    masked = _let(_in_blocks(F.col(spans), F.lit(0).cast("long"), mask, none), lambda out: F.concat(
+        F.array_join(F.flatten(out["done"]), ""), cut(text, out["at"], F.length(text))))
+    return found.withColumn(text_col, F.when(F.size(spans) > 0, masked).otherwise(text)).drop(spans)
 
 
 def _of_kinds(*kinds: str) -> Column:

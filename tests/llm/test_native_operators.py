@@ -1,5 +1,6 @@
 import hashlib
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,22 @@ def test_masking(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_time_grows_with_the_number_of_matches(spark):
+    text = "é " + "ab@c.de " * 100_000 + "end"  # made-up addresses
+    docs = spark.createDataFrame([(text, "kept", "kept", "kept")], "text string, pii_text string, pii_email string, masked_spans string")
+    began = time.time()
+    spans = find_personal_data(docs).selectExpr("size(pii) AS n", "pii[99999].start AS last").first()
+    assert tuple(spans) == (100_000, 2 + 8 * 99_999)
+    assert tuple(mask_personal_data(docs).first()) == ("é " + "[EMAIL] " * 100_000 + "end", "kept", "kept", "kept")
+    print("seconds", time.time() - began)
+    assert time.time() - began < 60
+
+
+def test_context_counts_on_both_sides(spark):
+    docs = spark.createDataFrame([("078-05-1120 is the ssn",), ("078-05-1120 is the part",)], "text string")  # made-up numbers
+    assert [len(r.pii) for r in find_personal_data(docs).collect()] == [1, 0]
+
+
 @pytest.mark.parametrize("weights", [(5.0, 2.0, 1.0), (1.0,)])
 def test_mix_meets_its_targets(spark, weights):
     sources = [None, "", "a", "B", "é", "z", *(f"s{i}" for i in range(11))]
