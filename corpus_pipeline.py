@@ -14,11 +14,13 @@ from stationflow.session import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any letter, which are in no language."""
+    """Drop documents without any letter, which are in no language, and name the language of those without a label."""
     network = language.train(docs, F.col("lang") != language.UNKNOWN)
     if network is None:  # no labels to learn from
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return language.identify(docs, network).where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    label = F.when(F.col("lang") != language.UNKNOWN, F.col("lang")).otherwise(F.col("lang_pred"))
+    found = language.identify(docs, network).where(F.col("lang_pred") != language.UNKNOWN)
+    return found.withColumn("lang", label).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
