@@ -47,10 +47,12 @@ def _targets(sizes: DataFrame, weights: tuple[float, ...], total: float, most_ep
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: tuple[float, ...] = WEIGHTS, total: float = TOTAL, most_epochs: int = MOST_EPOCHS,
                 quality: Column | None = None, seed: int = 42) -> DataFrame:
-    """``docs`` with ``mix``: (size, source_size, target, copies) of each row.
+    """``docs`` with ``mix``: (size, source_size, target, copies, words) of each row.
 
-    ``size`` counts words, ``copies`` says how often the mix takes the
-    document, from 0 up to ``most_epochs``. Sources in code point order, null
+    ``size`` counts words and ``words`` those that the mix takes, repeats
+    included: all of a document in each epoch, and of one document per source
+    only the part that fills the target. ``copies`` rounds that to whole
+    documents, from 0 up to ``most_epochs``. Sources in code point order, null
     last, get ``weights`` in turn and share ``total`` times all words. A null or
     empty text has size 0. The same rows always give the same mix; repeated
     rows are taken or left together. A column named ``mix`` is replaced.
@@ -65,7 +67,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     buckets = rows.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
     targets = _targets(buckets.groupBy("source").agg(F.sum("bucket_size").alias("source_size")), weights, total, most_epochs)
     targets = stored(targets.withColumn("epochs", F.coalesce(F.floor(F.col("target") / F.when(F.col("source_size") > 0, F.col("source_size"))), F.lit(0)))
-                     .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")), "mix_targets")
+                     .withColumn("rest", F.floor(F.col("target") - F.col("epochs") * F.col("source_size"))), "mix_targets")
     rising = Window.partitionBy("source").orderBy("bucket")
     t = targets.select(F.col("source").alias("of"), "rest")
     last = (buckets.withColumn("before", F.sum("bucket_size").over(rising) - F.col("bucket_size"))
@@ -75,23 +77,29 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     in_last = rows.join(last, F.col("source").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("last_bucket")))
     by_key = Window.partitionBy("of").orderBy("place", "tie")
     ends = (in_last.withColumn("upto", F.sum("size").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
-            .where(F.col("upto") - F.col("size") / 2 <= F.col("room"))
-            .groupBy("of").agg(F.max(F.struct("place", "tie")).alias("end")))
+            .where(F.col("upto") >= F.col("room"))
+            .groupBy("of").agg(F.min(F.struct("place", "tie", (F.col("room") - F.col("upto") + F.col("size")).alias("part"))).alias("end")))
     plan = stored(last.withColumnRenamed("of", "source").join(ends, F.col("source").eqNullSafe(F.col("of")), "left")
                   .select("source", "last_bucket", "end"), "mix_ends")
+    row, goal = "mix_row", "mix_plan"
+    while {row, goal} & set(docs.columns):
+        row, goal = row + "_", goal + "_"
     plan = targets.join(plan.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left").select(
-        F.struct("source", "source_size", "target", "epochs", "last_bucket", "end").alias("mix_plan"))
+        F.struct("source", "source_size", "target", "epochs", "last_bucket", "end").alias(goal))
     plan = stored(plan, "mix_plan")  # of known size, so that texts need no shuffle while it is small
 
-    out = docs.drop("mix").withColumn("mix_row", F.struct(*[x.alias(name) for name, x in fields.items()],
-                                                           F.xxhash64(text, f"`{id_col}`").alias("tie")))
-    out = out.join(plan, F.col(f"`{source_col}`").cast("string").eqNullSafe(F.col("mix_plan.source")), "left")
-    bucket = F.floor(F.col("mix_row.place") * BUCKETS)
-    taken = (bucket < F.col("mix_plan.last_bucket")) | (bucket == F.col("mix_plan.last_bucket")) & (
-        F.struct(F.col("mix_row.place").alias("place"), F.col("mix_row.tie").alias("tie")) <= F.col("mix_plan.end"))
-    copies = F.col("mix_plan.epochs") + F.coalesce(taken, F.lit(False)).cast("long")
-    return out.withColumn("mix", F.struct(F.col("mix_row.size").alias("size"), F.col("mix_plan.source_size").alias("source_size"),
-                                          F.col("mix_plan.target").alias("target"), copies.alias("copies"))).drop("mix_row", "mix_plan")
+    out = docs.drop("mix").withColumn(row, F.struct(*[x.alias(name) for name, x in fields.items()],
+                                                     F.xxhash64(text, f"`{id_col}`").alias("tie")))
+    out = out.join(plan, F.col(f"`{source_col}`").cast("string").eqNullSafe(F.col(f"{goal}.source")), "left")
+    of, to = (lambda name: F.col(f"{row}.{name}")), (lambda name: F.col(f"{goal}.{name}"))
+    bucket, key = F.floor(of("place") * BUCKETS), F.struct(of("place").alias("place"), of("tie").alias("tie"))
+    end = F.struct(to("end.place").alias("place"), to("end.tie").alias("tie"))
+    part = (F.when((bucket < to("last_bucket")) | (bucket == to("last_bucket")) & (key < end), of("size"))
+            .when(key == end, F.least(to("end.part"), of("size"))).otherwise(0))
+    whole = (F.when((of("size") > 0) & (2 * part >= of("size")), 1).otherwise(0)).cast("long")
+    return out.withColumn("mix", F.struct(
+        of("size").alias("size"), to("source_size").alias("source_size"), to("target").alias("target"),
+        (to("epochs") + whole).alias("copies"), (to("epochs") * of("size") + part).alias("words"))).drop(row, goal)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,4 +109,4 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     mixed = mix_sources(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "source"))
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target",
-                        (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
+                        F.col("mix.words").alias("taken"))

@@ -171,8 +171,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.count("*").alias("copies"), F.min("id").alias("least_id"), F.min(F.struct("text_key", "id")).alias("at"))
 
     shown = source.mapInArrow(_tokens(shingle_words, percent, SCREEN_SHARE), token_row)
-    half = F.expr("cast(node >> 32 as int)")
-    common = (shown.groupBy("token").agg(F.min(half).alias("low"), F.max(half).alias("high"))
+    common = (shown.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high"))
               .where("low != high").select("token"))
     # A partner holds at least this much of the extension, also if it is the smaller set.
     enough = F.floor(F.col("n") * (SCREEN_SHARE * percent / 100)) - 1

@@ -74,15 +74,19 @@ def test_context_counts_on_both_sides(spark):
 def test_mix_meets_its_targets(spark, weights):
     sources = [None, "", "a", "B", "é", "z", *(f"s{i}" for i in range(11))]
     rows = [(i, "word " * (i * 7 % 40), sources[min(i % 23, 16)]) for i in range(3000)] + [(None, None, "a"), (5000, "one two", "tiny")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("size", F.lit("x"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumns(
+        {"size": F.lit("x"), "mix_row": F.lit("kept"), "mix_plan": F.lit("kept")})
+    assert {"mix_row", "mix_plan"} < set(mix_sources(docs, weights=weights).columns)
     found = mix_sources(docs, weights=weights).select("doc_id", "source", "mix.*").collect()
     assert len(found) == len(rows)
-    sizes, targets, taken = {}, {}, {}
+    sizes, targets, taken, words = {}, {}, {}, {}
     for r in found:
         assert 0 <= r["copies"] <= 2
         sizes[r["source"]] = sizes.get(r["source"], 0) + r["size"]
         taken[r["source"]] = taken.get(r["source"], 0) + r["size"] * r["copies"]
         targets[r["source"]] = r["target"]
+        words[r["source"]] = words.get(r["source"], 0) + r["words"]
+        assert abs(r["words"] - r["size"] * r["copies"]) <= r["size"] / 2 and r["words"] <= 2 * r["size"]
     order = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
     weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
     goal, left, open_ = {}, 1.5 * sum(sizes.values()), set(order)
@@ -94,6 +98,6 @@ def test_mix_meets_its_targets(spark, weights):
             left -= goal[s] if full else 0
         open_ = open_ - full if full else set()
     for s in order:
-        assert targets[s] == pytest.approx(goal[s]) and abs(taken[s] - targets[s]) <= 20
+        assert targets[s] == pytest.approx(goal[s]) and abs(taken[s] - targets[s]) <= 20 and abs(words[s] - targets[s]) < 1
     assert sorted(map(str, found)) == sorted(map(str, mix_sources(docs.repartition(7), weights=weights).select("doc_id", "source", "mix.*").collect()))
     assert mix_sources(docs.limit(0)).count() == 0
