@@ -24,9 +24,11 @@ from stationflow.llm.pieces import BYTE_COST, SPACE, Forward, Pieces, load_piece
 from stationflow.llm.words import chunks
 
 BEST = 3
-KEPT_TOKENS = 300_000
+KEPT_TOKENS = 200_000
 """Segmentations a task keeps between batches; beyond it starts afresh."""
 
+DECODED_ROWS = 500
+
 
 def _ending_at(word: str, end: int, pieces: Pieces) -> Iterator[tuple[int, float, int]]:
     """(start, score, id) of the lattice's pieces that end at ``end``; id -1 for bytes."""
@@ -162,12 +164,13 @@ def decode(encoded: DataFrame, pieces: Pieces, ids_col: str = "ids") -> DataFram
     spelled = pieces.spelled
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for ids in batch.column(batch.schema.names.index(ids_col)):
-                texts.append(None if not ids.is_valid else b"".join(map(
-                    spelled.__getitem__, np.asarray(ids.values).tolist()))[1:].decode())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
+        for whole in batches:
+            for low in range(0, whole.num_rows, DECODED_ROWS):
+                batch, texts = whole.slice(low, DECODED_ROWS), []
+                for ids in batch.column(batch.schema.names.index(ids_col)):
+                    texts.append(None if not ids.is_valid else b"".join(map(
+                        spelled.__getitem__, np.asarray(ids.values).tolist()))[1:].decode())
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
 
     return encoded.mapInArrow(run, schema)
 
