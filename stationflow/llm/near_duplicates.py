@@ -12,6 +12,12 @@ An exact set join in two filters and a check:
    there, which joins almost every large group through few comparisons. Only
    sets still in different groups are then compared with each other, and only
    where sketches of both leave room for a link.
+
+A pair that shares a rare shingle meets under that one, so a pair that meets
+under frequent ones need only be looked at if their frequent shingles alone
+could make them alike. That bounds the size of a set's partners. Texts filled
+in from one template mostly allow only partners smaller than themselves, hence
+never two of them each other, and are not paired at all.
 """
 
 from __future__ import annotations
@@ -136,10 +142,10 @@ def _alike(size: int, percent: int):
 
 
 def _may_link(percent: int) -> Column:
-    """Sizes and shingles found in no other set leave room for enough in common."""
+    """Sizes and the shingles that may be shared under this key leave room for enough in common."""
     smaller, larger = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    most = F.least(F.col("n_a") - F.col("alone_a"), F.col("n_b") - F.col("alone_b"))
-    return (100 * smaller >= percent * larger) & (100 * most >= percent * (F.col("n_a") + F.col("n_b") - most))
+    most = F.least("shared_a", "shared_b")
+    return (100 * smaller >= percent * larger) & ((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b")))
 
 
 def _close(percent: int) -> Column:
@@ -188,7 +194,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     counts = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
     ordered = (tokens.join(stored(counts, "shingle_counts"), "token").groupBy("node", "n")
                .agg(F.array_sort(F.collect_list(F.struct("sets", "token"))).alias("known"))
-               .withColumn("alone", F.col("n") - F.size("known")))
+               .withColumn("alone", F.col("n") - F.size("known"))
+               .withColumn("frequent", F.size(F.filter("known", lambda x: x["sets"] > RARE))))
     # Long enough that two linked sets share a rare shingle, or two neighbours among the frequent ones.
     missing = F.col("n") - F.ceil(F.col("n") * percent / 100)
     between = F.ceil(F.col("n") * (100 - percent) * 100 / percent / 100) + missing
@@ -196,11 +203,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     prefix = F.greatest(F.lit(0), prefix).cast("int")
     ordered = ordered.withColumn("known", F.slice("known", F.lit(1), prefix))
     frequent = F.filter("known", lambda x: x["sets"] > RARE)["token"]
-    keys = F.concat(F.filter("known", lambda x: x["sets"] <= RARE)["token"],
+    entry = lambda key, shared: F.struct(key.alias("key"), F.col(shared).cast("long").alias("shared"))
+    keys = F.concat(F.transform(F.filter("known", lambda x: x["sets"] <= RARE), lambda x: entry(x["token"], "known_size")),
                     F.zip_with(frequent, F.slice(frequent, F.lit(2), F.greatest(F.size(frequent), F.lit(1))),
-                               lambda x, y: F.when(y.isNotNull(), F.xxhash64(x, y))))
-    index = stored(ordered.select("node", "n", "alone", F.explode(keys).alias("key")).where("key IS NOT NULL"),
-                   "shingle_index")
+                               lambda x, y: entry(F.when(y.isNotNull(), F.xxhash64(x, y)), "frequent")))
+    index = stored(ordered.withColumn("known_size", F.col("n") - F.col("alone")).select("node", "n", F.inline(keys))
+                   .where(F.col("key").isNotNull() & (100 * F.col("shared") >= percent * F.col("n"))), "shingle_index")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose texts are similar."""
@@ -209,10 +217,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return stored(stored(pairs, "candidates").join(text_a, "a").join(text_b, "b").select("a", "b", "text_a", "text_b")
                       .mapInArrow(_alike(shingle_words, percent), "a long, b long"), "similar_pairs")
 
-    typical = (index.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct("alone", "node", "n")).alias("b"))
+    typical = (index.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct(F.col("n") - F.col("shared"), "node", "n", "shared")).alias("b"))
                .where("members > 1").select("key", F.col("b.node").alias("b"), F.col("b.n").alias("n_b"),
-                                            F.col("b.alone").alias("alone_b")))
-    mine = index.select("key", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("alone").alias("alone_a"))
+                                            F.col("b.shared").alias("shared_b")))
+    mine = index.select("key", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("shared").alias("shared_a"))
     links = linked(mine.join(stored(typical, "typical_sets"), "key").where("a != b").where(_may_link(percent))
                    .select("a", "b").distinct())
 
@@ -224,7 +232,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def side(x: str) -> DataFrame:
         return open_rows.select("key", *[F.col(c).alias(f"{c}_{x}") for c in open_rows.columns if c != "key"])
 
-    rest = (side("a").join(side("b"), "key").where("component_a < component_b").where(_may_link(percent)).where(_close(percent))
+    # The smaller set of a pair, or the first of two equally large ones, comes first.
+    first = side("a").where((100 + percent) * F.col("shared_a") >= 2 * percent * F.col("n_a"))
+    rest = (first.join(side("b"), "key").where("component_a != component_b AND (n_a < n_b OR n_a = n_b AND node_a < node_b)")
+            .where(_may_link(percent)).where(_close(percent))
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
     groups = connected_components(links.unionByName(linked(rest)))
 

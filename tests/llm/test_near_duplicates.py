@@ -47,6 +47,26 @@ def test_matches_all_pairs(spark, corpus, size, percent):
     assert found == brute_force(rows, size, percent)
 
 
+def filled_templates(rng, n):
+    """Made-up texts from one template of 110 words with a few values each, most pairs just too different to link."""
+    fixed = [f"t{i}" for i in range(110)]
+    rows = []
+    for i in range(n):
+        words = list(fixed)
+        for at in (20, 40, 60, 80):
+            words[at] = f"v{rng.randrange(n // 3)}"
+        rows.append((i, " ".join(words)))
+    return rows
+
+
+def test_texts_of_one_template(spark):
+    rows = filled_templates(random.Random(7), 240)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((tuple(r) for r in near_duplicate_groups(docs).collect()), key=repr)
+    assert found == brute_force(rows, 5, 80)
+    assert len({r[2] for r in found}) > 20
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
