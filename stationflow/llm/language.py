@@ -122,14 +122,15 @@ class ByteNetwork:
 
 
 def _sampled_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Two windows of each text, from anywhere in it."""
+    """Two windows of each text, from places that only its own ``draw`` decides."""
     for batch in chunks(batches):
         windows, rows, sizes = _windows(batch.column("text"))
         counts = np.bincount(rows, minlength=batch.num_rows)
         has = np.flatnonzero(counts)
         first = (np.cumsum(counts) - counts)[has]
-        pick = np.random.default_rng(batch.num_rows)
-        at = np.unique(np.concatenate([first + (pick.random(len(has)) * counts[has]).astype(int) for _ in range(2)]))
+        draws = np.asarray(batch.column("draw")).view(np.uint64)[has]
+        shares = ((draws >> np.uint64(shift) & np.uint64(0xFFFFFFFF)) / 2 ** 32 for shift in (0, 32))
+        at = np.unique(np.concatenate([first + (share * counts[has]).astype(int) for share in shares]))
         yield pa.RecordBatch.from_arrays(
             [batch.column("lang").take(pa.array(rows[at])), pa.array([w.tobytes() for w in windows[at]], pa.binary())],
             names=["lang", "window"])
@@ -145,7 +146,8 @@ def train(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col:
     labelled = docs.where(learn_from & F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
     share = min(1.0, training_docs / max(1, labelled.count()))
     chosen = labelled.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(1_000_000 * share))
-    rows = (chosen.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
+    rows = (chosen.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"),
+                           F.xxhash64(F.lit("window"), id_col, text_col).alias("draw"))
             .mapInArrow(_sampled_windows, "lang string, window binary").collect())
     if not rows:
         return None

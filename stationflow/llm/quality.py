@@ -22,6 +22,8 @@ from stationflow.llm.words import Words, chunks, mixed, words_of
 BUCKET_BITS = 18
 TRAINING_DOCS = 6000
 """About how many labelled documents the weights are learned from."""
+TRAINING_BUCKETS = 8192
+"""Texts that fill more buckets are not learned from, which bounds what the driver holds."""
 
 _SHAPE = np.full(256, 4, np.uint8)  # lower case, upper case, digit, other ASCII, beyond ASCII
 _SHAPE[97:123], _SHAPE[65:91], _SHAPE[48:58] = 0, 1, 2
@@ -56,9 +58,11 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.unique(rows.astype(np.int64) << BUCKET_BITS | buckets.astype(np.int64), return_counts=True)
         cuts = np.searchsorted(keys, np.arange(batch.num_rows + 1) << BUCKET_BITS)
         mask = (1 << BUCKET_BITS) - 1
+        short = np.flatnonzero(np.diff(cuts) <= TRAINING_BUCKETS)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("label"), *(pa.array([x[a:b].astype(np.int32).tobytes() for a, b in zip(cuts[:-1], cuts[1:])],
-                                               pa.binary()) for x in (keys & mask, counts))],
+            [batch.column("label").take(pa.array(short)),
+             *(pa.array([x[cuts[i]:cuts[i + 1]].astype(np.int32).tobytes() for i in short], pa.binary())
+               for x in (keys & mask, counts))],
             names=["label", "buckets", "counts"])
 
 
@@ -87,7 +91,8 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality
           training_docs: int = TRAINING_DOCS) -> np.ndarray:
     """Weights learned from about ``training_docs`` labelled rows, chosen by a hash of their id.
 
-    Rows with a null label are left out; without any labelled row all weights are 0.
+    Rows with a null label and texts of more than ``TRAINING_BUCKETS`` different
+    features are left out; without any labelled row all weights are 0.
     """
     labelled = labelled.where(F.col(label_col).isNotNull())
     share = min(1.0, training_docs / max(1, labelled.count()))

@@ -1,5 +1,9 @@
+import math
 import os
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from stationflow.llm import language, quality
@@ -45,3 +49,50 @@ def test_quality_of_odd_texts(spark):
     scores = quality.score(docs, quality.train(docs)).collect()
     assert len(scores) == 5 and all(0 <= r["quality_score"] <= 1 for r in scores)
     assert quality.score(docs.limit(0), quality.train(docs.limit(0))).count() == 0
+
+
+def test_lookup_tables_equal_a_plain_convolution():
+    network = language.ByteNetwork(["en", "fr", "de"])
+    text = b"the cat sat on the mat" * 20
+    windows, _, sizes = language._windows(pa.array([text.decode()]))
+    found = network.probabilities(windows, network.pair_tables())
+    for window, row in zip(windows, found):
+        pooled = []
+        for width, filters in network.filters.items():
+            for f in range(language.FILTERS):
+                pooled.append(max(sum(float(filters[j][window[i + j]][f]) for j in range(width))
+                                  for i in range(len(window) - width + 1)))
+        scores = [sum(max(p, 0) * float(w) for p, w in zip(pooled, network.dense[:-1, c])) + float(network.dense[-1, c])
+                  for c in range(3)]
+        total = sum(map(math.exp, scores))
+        assert np.allclose(row, [math.exp(s) / total for s in scores], atol=1e-4)
+    assert sizes.sum() == len(text)
+
+
+def test_language_training_does_not_depend_on_partitions(spark):
+    words = {"en": "the cat and dog ", "fr": "le chat et chien "}
+    docs = spark.createDataFrame([(i, f"{i} " + words[lang] * (20 + i), lang) for i in range(60) for lang in words],
+                                 "doc_id long, text string, lang string")
+    one, seven = (language.train(docs.repartition(n, "doc_id"), F.lit(True)) for n in (1, 7))
+    assert np.array_equal(one.dense, seven.dense)
+
+
+def test_quality_score_is_a_sparse_dot_product(spark):
+    weights = np.random.default_rng(4).normal(size=(1 << quality.BUCKET_BITS) + 1)
+    texts = ["Good words here, good words!", "", "A 12 b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("quality_score", F.lit("x"))
+    found = {r["doc_id"]: r["quality_score"] for r in quality.score(docs, weights).collect()}
+    for i, text in enumerate(texts):
+        counts = Counter(quality._features(pa.array([text]))[1].tolist())
+        length = math.sqrt(sum(c * c for c in counts.values())) or 1.0
+        total = sum(c * weights[b] for b, c in counts.items()) / length + weights[-1]
+        assert math.isclose(found[i], 1 / (1 + math.exp(-total)), abs_tol=1e-5)
+
+
+def test_very_long_texts_are_not_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TRAINING_BUCKETS", 40)
+    rows = [(1, "fine words", 1), (2, "bad! bad!", 0)]
+    long = (3, " ".join(f"w{i}" for i in range(500)), 0)
+    with_long, without = (quality.train(spark.createDataFrame(r, "doc_id long, text string, quality int"))
+                          for r in ([*rows, long], rows))
+    assert np.array_equal(with_long, without)
