@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,10 +23,15 @@ from stationflow.session import stored
 
 SHARD_VECTORS = 5000
 BLOCK_QUERIES = 1024
+"""Queries that search a graph at the same time."""
+LANE_QUERIES = 16384
+"""A shard's graph is copied once for so many queries, which take more room than it does."""
 DEGREE = 24
 RANDOM_EDGES = 8
 """Edges of each vector to random others, which pruning never removes."""
 BUILD_BEAM = 48
+MERGES = 2
+"""How often each pass over a shard offers new edges to the vectors they lead to."""
 SEARCH_BEAM = 96
 RELAX = 1.44
 """Square of the factor by which a kept neighbour must be closer to drop a proposal."""
@@ -48,9 +54,10 @@ def beam_search(points: np.ndarray, norms: np.ndarray, edges: np.ndarray, start:
     live = np.arange(n)
     while len(live):
         rank = np.where(done[live], np.inf, far[live])
-        pick = np.argsort(rank, axis=1)[:, :expand]
+        pick = np.argpartition(rank, min(expand, beam) - 1, axis=1)[:, :expand]
         fresh = np.isfinite(np.take_along_axis(rank, pick, 1))
-        live, pick, fresh = live[fresh[:, 0]], pick[fresh[:, 0]], fresh[fresh[:, 0]]
+        some = fresh.any(axis=1)
+        live, pick, fresh = live[some], pick[some], fresh[some]
         if not len(live):
             break
         at = live[:, None]
@@ -75,19 +82,22 @@ def _prune(points: np.ndarray, norms: np.ndarray, own: np.ndarray, offered: np.n
     """Up to ``degree`` diverse neighbours for each point of ``own`` among those offered."""
     offered = np.sort(np.where(offered == own[:, None], -1, offered), axis=1)
     offered[:, 1:][offered[:, 1:] == offered[:, :-1]] = -1
-    far = _distances(points, norms, offered, points[own]) + norms[own][:, None]
-    far[offered < 0] = np.inf
-    left, chosen, every = far.copy(), np.full((len(own), degree), -1), np.arange(len(own))
-    for i in range(degree):
-        best = left.argmin(axis=1)
-        some = np.isfinite(left[every, best])
-        if not some.any():
-            break
-        kept = offered[every, best]
-        chosen[some, i] = kept[some]
-        between = _distances(points, norms, offered, points[kept]) + norms[kept][:, None]
-        left[RELAX * between <= far] = np.inf
-        left[every, best] = np.inf
+    chosen = np.full((len(own), degree), -1)
+    for i in range(0, len(own), 256):
+        ids, every = offered[i:i + 256], np.arange(len(own[i:i + 256]))
+        near, sizes = points[ids], norms[ids]
+        between = sizes[:, :, None] + sizes[:, None] - 2 * np.matmul(near, near.transpose(0, 2, 1))
+        far = sizes + norms[own[i:i + 256], None] - 2 * np.matmul(near, points[own[i:i + 256], :, None])[:, :, 0]
+        far[ids < 0] = np.inf
+        left = far.copy()
+        for j in range(degree):
+            best = left.argmin(axis=1)
+            some = np.isfinite(left[every, best])
+            if not some.any():
+                break
+            chosen[i + every[some], j] = ids[every, best][some]
+            left[RELAX * between[every, best] <= far] = np.inf
+            left[every, best] = np.inf
     return chosen
 
 
@@ -100,11 +110,11 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEAM
     edges = rng.integers(0, n, (n, degree + RANDOM_EDGES)) if n > 1 else np.full((n, degree + RANDOM_EDGES), -1)
     pruned = edges[:, :degree]
     for _ in range(2):
-        order = rng.permutation(n)
-        for own in (order[i:i + 512] for i in range(0, n, 512)):
-            met = beam_search(points, norms, edges, start, points[own], beam)[0]
-            pruned[own] = _prune(points, norms, own, np.concatenate([met, pruned[own]], axis=1), degree)
-            source, target = np.repeat(own, degree), pruned[own].ravel()
+        for part in np.array_split(rng.permutation(n), MERGES):
+            for own in (part[i:i + 512] for i in range(0, len(part), 512)):
+                met = beam_search(points, norms, edges, start, points[own], beam)[0]
+                pruned[own] = _prune(points, norms, own, np.concatenate([met, pruned[own]], axis=1), degree)
+            source, target = np.repeat(part, degree), pruned[part].ravel()
             source, target = source[target >= 0], target[target >= 0]
             by = np.argsort(target, kind="stable")
             target, source = target[by], source[by]
@@ -135,39 +145,59 @@ def _build(shard: pa.Table) -> pa.Table:
                      "edges": [edges.astype(np.int32).tobytes()], "start": [start]}).cast(_INDEX)
 
 
-def _block(queries: pa.Table) -> pa.Table:
-    """One row per block of queries."""
-    vectors = matrix(queries.column("vector"), queries.num_rows)
-    return pa.table({"dims": pa.array([vectors.shape[1]], pa.int32()), "block": queries.column("block")[:1], "queries": [vectors.tobytes()],
-                     "query_ids": [np.asarray(queries.column("vec_id")).tobytes()]})
-
-
 _INDEX = pa.schema([("dims", pa.int32()), ("shard", pa.int32()), ("vectors", pa.binary()), ("ids", pa.binary()),
                     ("counts", pa.binary()), ("edges", pa.binary()), ("start", pa.int32())])
 
 
+class _Graph:
+    """A shard's vectors and edges, unpacked from its row once and then searched by every query."""
+
+    def __init__(self, row: dict):
+        self.dims, self.shard, self.start = row["dims"], row["shard"], row["start"]
+        self.vectors = np.frombuffer(row["vectors"], np.float64).reshape(-1, self.dims)
+        self.ids, self.counts = (np.frombuffer(row[c], np.int64) for c in ("ids", "counts"))
+        self.first = np.cumsum(self.counts) - self.counts
+        self.edges = np.frombuffer(row["edges"], np.int32).reshape(len(self.vectors), -1)
+        self.points = _level(self.vectors)
+        self.norms = (self.points * self.points).sum(axis=1)
+
+    def nearest(self, asked: np.ndarray, queries: np.ndarray, k: int, beam: int) -> pa.RecordBatch:
+        flat = np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)
+        out = []
+        for q, near in enumerate(beam_search(self.points, self.norms, self.edges, self.start, flat, beam)[0]):
+            near = near[near >= 0]
+            scores = (self.vectors[near] * queries[q]).sum(axis=1)
+            copies = np.minimum(self.counts[near], k + 1)  # of equal vectors only the smallest ids can win
+            nth = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+            found, scores = self.ids[np.repeat(self.first[near], copies) + nth], np.repeat(scores, copies)
+            other = found != asked[q]
+            found, scores = found[other], scores[other]
+            best = np.lexsort((found, -scores))[:k]
+            out.append((np.full(len(best), asked[q]), found[best], scores[best]))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)],
+                                          names=["query_id", "vec_id", "score"])
+
+
 def _search(k: int, beam: int):
+    """Search rows in order: each graph comes before the queries sent to it, which stream past it."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for r in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows))):
-            vectors, queries = (np.frombuffer(row[c], np.float64).reshape(-1, row["dims"]) for c in ("vectors", "queries"))
-            ids, counts, asked = (np.frombuffer(row[c], np.int64) for c in ("ids", "counts", "query_ids"))
-            edges, first = np.frombuffer(row["edges"], np.int32).reshape(len(vectors), -1), np.cumsum(counts) - counts
-            points = _level(vectors)
-            flat = np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)
-            met = beam_search(points, (points * points).sum(axis=1), edges, row["start"], flat, beam)[0]
-            out = []
-            for q, near in enumerate(met):
-                near = near[near >= 0]
-                scores = (vectors[near] * queries[q]).sum(axis=1)
-                copies = np.minimum(counts[near], k + 1)  # of equal vectors only the smallest ids can win
-                at = np.repeat(first[near], copies) + np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
-                found, scores = ids[at], np.repeat(scores, copies)
-                other = found != asked[q]
-                found, scores = found[other], scores[other]
-                best = np.lexsort((found, -scores))[:k]
-                out.append((np.full(len(best), asked[q]), found[best], scores[best]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)],
-                                             names=["query_id", "vec_id", "score"])
+        graph = None
+        for batch in batches:
+            is_graph = batch.column("edges").is_valid().to_pylist()
+            cuts = [i for i in range(batch.num_rows) if i == 0 or is_graph[i]]
+            for a, b in zip(cuts, [*cuts[1:], batch.num_rows]):
+                if is_graph[a]:
+                    graph = _Graph(batch.slice(a, 1).to_pylist()[0])
+                    a += 1
+                if graph is None or a == b:
+                    continue
+                rows = batch.slice(a, b - a)
+                own = pa.compute.and_(pa.compute.equal(rows.column("dims"), graph.dims),
+                                      pa.compute.equal(rows.column("shard"), graph.shard))
+                rows = rows.filter(own)  # others have no vectors to meet in their shard
+                for part in (rows.slice(i, BLOCK_QUERIES) for i in range(0, rows.num_rows, BLOCK_QUERIES)):
+                    yield graph.nearest(np.asarray(part.column("vec_id")), matrix(part.column("vector"), part.num_rows), k, beam)
 
     return run
 
@@ -179,19 +209,20 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int, id_col: str = "vec_i
     Every vector is indexed. A query's own id is no candidate; ties go to
     smaller ids. Rows without an id, and vectors that are null, empty, all zero
     or hold null or non-finite components take no part; vectors only meet
-    those of their own length. A repeated query id is searched once. Scores are exact.
+    those of their own length. Ids are whole numbers. A repeated query id is searched once. Scores are exact.
     """
-    queries, vectors = (usable(x, id_col, vector_col, nonzero=True) for x in (queries, vectors))
+    queries, vectors = (usable(x, id_col, vector_col, nonzero=True).withColumn("vec_id", F.col("vec_id").cast("long"))
+                        for x in (queries, vectors))
     queries = one_per_id(queries)
-    shards, blocks = -(-vectors.count() // SHARD_VECTORS) or 1, -(-queries.count() // BLOCK_QUERIES) or 1
+    shards, lanes = -(-vectors.count() // SHARD_VECTORS) or 1, -(-queries.count() // LANE_QUERIES) or 1
     spread = lambda parts: F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     index = stored(vectors.withColumn("shard", spread(shards)).repartition(shards, "dims", "shard").groupBy("dims", "shard").applyInArrow(
         _build, "dims int, shard int, vectors binary, ids binary, counts binary, edges binary, start int"), "vector_graphs")
-    asked = queries.withColumn("block", spread(blocks)).groupBy("dims", "block").applyInArrow(
-        _block, "dims int, block int, queries binary, query_ids binary")
-    found = (index.withColumn("block", every(blocks)).join(asked.withColumn("shard", every(shards)), ["dims", "shard", "block"])
-             .repartition(shards * blocks, "shard", "block")
+    sent = queries.withColumn("lane", spread(lanes)).withColumn("shard", every(shards))
+    found = (index.withColumn("lane", every(lanes)).unionByName(sent, allowMissingColumns=True)
+             .repartition(shards * lanes, "dims", "shard", "lane")
+             .sortWithinPartitions("dims", "shard", "lane", F.col("edges").isNull())
              .mapInArrow(_search(k, beam), "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -46,6 +46,16 @@ def test_graph_search_on_few_vectors(spark, vectors):
     assert nearest(table.limit(0), table, 3).count() == nearest(table, table.limit(0), 3).count() == 0
 
 
+def test_queries_stream_past_the_graphs_of_several_shards(spark, vectors, monkeypatch):
+    monkeypatch.setattr(vector_graph, "SHARD_VECTORS", 60)
+    monkeypatch.setattr(vector_graph, "BLOCK_QUERIES", 7)
+    monkeypatch.setattr(vector_graph, "LANE_QUERIES", 25)
+    table = spark.createDataFrame(vectors + [(500, [1.0, 2.0]), (505, [2.0, 1.0])], "vec_id int, embedding array<float>")
+    found = {tuple(r)[:3] for r in nearest(table.where("vec_id % 5 = 0"), table, 10).collect()}
+    truth = {r[:3] for r in expected(vectors, 5, 10, float)} | {(500, 1, 505), (505, 1, 500)}
+    assert len(found) == len(truth) and len(found & truth) > 0.95 * len(truth)
+
+
 def test_exact_search_with_large_components(spark):
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in rng.uniform(-200_000, 200_000, 6)]) for i in range(60)]
