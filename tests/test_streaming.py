@@ -13,7 +13,7 @@ from stationflow.plans.trends import TREND_INIT, TREND_SCHEMA, trend_step
 from stationflow.streaming import ingest, queries
 from stationflow.streaming.job import publisher
 from stationflow.streaming.stateful import fold_by_key_stream, fold_in_event_order
-from stationflow.streaming.tables import UpsertTable
+from stationflow.streaming.tables import UpsertTable, append_new_rows
 from tests.golden import TRACE, at, envelopes, to_set
 
 # A late reading (older ts, higher offset) and a junk payload, made up for the test.
@@ -217,3 +217,16 @@ def test_late_records_are_folded_in_event_order(spark, tmp_path):
                                      ["ts", "partition", "offset"], TREND_INIT, trend_step, TREND_SCHEMA)
         queries.start_upserts(stream, table, f"{root}/ckpt").awaitTermination()
     assert [tuple(r) for r in table.current().collect()] == [("WS1", 4, 5, 1, 1, 2)]  # 5, 20, 9, 1
+
+
+def test_arriving_records_are_dealt_out_once(spark, tmp_path):
+    """Landing a delivery shuffles its rows once, also where it overlaps with what is there."""
+    tracker, path = spark.sparkContext.statusTracker(), str(tmp_path / "landed")
+    rows = lambda low, high: spark.range(low, high).selectExpr("cast(id % 2 as int) partition", "id offset", "repeat('x', 50) text")
+    append_new_rows(spark, rows(0, 100).union(rows(0, 10)), path, ["partition", "offset"])
+    spark.sparkContext.setJobGroup("overlap", "a delivery that repeats half of the last one")
+    append_new_rows(spark, rows(50, 150), path, ["partition", "offset"])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = {s for job in tracker.getJobIdsForGroup("overlap") for s in tracker.getJobInfo(job).stageIds}
+    assert sorted(r.offset for r in spark.read.parquet(path).collect()) == list(range(150))
+    assert len(stages) <= 8  # of which one deals out rows: bounds, sample, shuffle, write
