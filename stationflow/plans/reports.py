@@ -130,17 +130,18 @@ def duplicate_delivery_report_of(*envelopes: DataFrame) -> DataFrame:
     """Per (topic, partition): dump rows, distinct records, repeats and producer resends.
 
     A resend repeats key, value and timestamp at a higher offset. Records are
-    grouped by (key, timestamp, SHA-256 of value) rather than by the payload
-    itself, so the shuffle carries 32 bytes instead of payloads of many KB.
+    compared by 16 bytes of a SHA-256 over all three, so that the shuffles carry
+    neither payloads of many KB nor keys.
     """
     raw = envelopes[0]
     for other in envelopes[1:]:
         raw = raw.unionByName(other)
-    per_record = (raw.groupBy("topic", "partition", "offset").agg(
-        _n().alias("copies"), F.first("key").alias("key"), F.first("timestamp").alias("timestamp"),
-        F.first(F.sha2(F.col("value"), 256)).alias("value_hash"),
-        F.first(F.col("value").isNull()).alias("value_null")))
-    per_content = (per_record.groupBy("topic", "partition", "key", "timestamp", "value_hash", "value_null")
+    sized = lambda c: F.concat_ws(":", F.coalesce(F.octet_length(c), F.lit(-1)), F.coalesce(c, F.lit("")))
+    content = F.concat_ws(":", F.unix_micros("timestamp"), sized(F.col("key")), sized(F.col("value")))
+    digest = F.unhex(F.substring(F.sha2(content, 256), 1, 32))
+    per_record = (raw.select("topic", "partition", "offset", digest.alias("content"))
+                  .groupBy("topic", "partition", "offset").agg(_n().alias("copies"), F.first("content").alias("content")))
+    per_content = (per_record.groupBy("topic", "partition", "content")
                    .agg(F.sum("copies").alias("rows"), _n().alias("records"),
                         F.min("offset").alias("lo"), F.max("offset").alias("hi")))
     report = per_content.groupBy("topic", "partition").agg(
