@@ -7,11 +7,12 @@ import pytest
 
 from stationflow.plans import described, stations
 from stationflow.plans.parsing import parse_alerts, parse_readings
+from stationflow.plans.publishing import result_topic_records_of
 from stationflow.plans.reports import drop_late_readings_of, hourly_station_max_on_time_of, station_summary_of
 from stationflow.sources.topics import ENVELOPE_SCHEMA, read_topic_stream
 from stationflow.plans.trends import TREND_INIT, TREND_SCHEMA, trend_step
 from stationflow.streaming import ingest, queries
-from stationflow.streaming.job import publisher
+from stationflow.streaming.job import current_results, publisher, start_station_queries
 from stationflow.streaming.stateful import fold_by_key_stream, fold_in_event_order
 from stationflow.streaming.tables import UpsertTable, append_new_rows
 from tests.golden import TRACE, at, envelopes, to_set
@@ -230,3 +231,18 @@ def test_arriving_records_are_dealt_out_once(spark, tmp_path):
     stages = {s for job in tracker.getJobIdsForGroup("overlap") for s in tracker.getJobInfo(job).stageIds}
     assert sorted(r.offset for r in spark.read.parquet(path).collect()) == list(range(150))
     assert len(stages) <= 8  # of which one deals out rows: bounds, sample, shuffle, write
+
+
+def test_results_over_one_input_and_key_share_their_state(spark, tmp_path):
+    root, inputs = str(tmp_path), {}
+    for kind, stream, parse in (("readings", "reading", parse_readings), ("alerts", "alert", parse_alerts)):
+        inputs[kind] = parse(envelopes(spark, stream))
+        inputs[kind].write.parquet(f"{root}/{kind}")
+    started = start_station_queries(*(ingest.landing_stream(spark, f"{root}/{kind}", kind) for kind in inputs),
+                                    f"{root}/readings", f"{root}/alerts", f"{root}/results", f"{root}/ckpt")
+    for q in started:
+        q.awaitTermination()
+    assert len(started) == 5
+    columns = ["query_id", "topic", "key", "window_start", "value"]
+    assert to_set(current_results(spark, f"{root}/results").select(columns)) == to_set(
+        result_topic_records_of(inputs["readings"], inputs["alerts"]).select(columns))
