@@ -56,3 +56,16 @@ def test_running_aggregate_reads_its_input_once(spark, data_dir, capsys):
     exchanges = [line for line in step.split("(1) Scan")[0].splitlines() if "Exchange" in line]
     assert len(exchanges) == 1  # one shuffle also leaves out repeated records
     assert "reading_msgs" not in _plan(segmented_running(readings, **what), capsys)
+
+
+def test_records_are_dealt_out_before_they_are_sorted(spark, data_dir, capsys):
+    plan = _plan(parsing.load_readings(spark, os.path.join(data_dir, "sf0.001")), capsys).split("(1) Scan")[0]
+    assert plan.count("Exchange") == 1
+    assert "Sort" in plan.split("Exchange")[0] and "Sort" not in plan.split("Exchange")[1]
+
+
+def test_the_shared_topic_writes_no_join_that_it_reads_once(spark, data_dir, monkeypatch):
+    written, stored = [], publishing.stored
+    monkeypatch.setattr(publishing, "stored", lambda df, name: written.append(name) or stored(df, name))
+    publishing.union_results(spark, os.path.join(data_dir, "sf0.001"))
+    assert written == ["summarized-readings", "summarized-alerts"]
