@@ -3,6 +3,7 @@
 import os
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +80,14 @@ def test_ingest_lands_each_record_once(spark, streamed):
     assert [(r.offset, r.reason) for r in rejects] == [(15, "missing_field")]
 
 
+def test_landed_files_can_be_skipped_by_time(spark, streamed):
+    files = spark.read.parquet(f"{streamed[0]}/landing/readings").inputFiles()
+    for file in files:
+        group = pq.ParquetFile(file.removeprefix("file://")).metadata.row_group(0)
+        times = next(c for c in map(group.column, range(group.num_columns)) if c.path_in_schema == "ts")
+        assert times.statistics is not None and times.statistics.has_min_max
+
+
 def test_stream_results_equal_batch(spark, streamed):
     _, tables, r, a = streamed
     summary = station_summary_of(r, a).where("n_readings > 0").select("station", "n_readings", "min_c",
